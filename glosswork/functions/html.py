@@ -11,8 +11,10 @@ first so that only those pages reach Python.
 from __future__ import annotations
 
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,10 @@ HREF_RE = r'(?is)(?:^|\s)href\s*=\s*"([^"]*)"'
 VIDEO_RE = r"(?is)<video" + _ATTRS + r"/?>"
 SRC_RE = r'(?is)(?:^|\s)src\s*=\s*"([^"]*)"'
 
+# Ship this module's code to the Python workers with the UDFs, so workers
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ANCHOR_TYPE = T.ArrayType(T.StructType([
     T.StructField("pos", T.IntegerType()),
     T.StructField("href", T.StringType()),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glosswork.operators import graph as G
 from glosswork.operators import pages as P
 from glosswork.sources.tables import site_pages
 
@@ -56,3 +57,28 @@ def crawl_gloss_repair(spark: SparkSession, base_dir: str) -> DataFrame:
 def sign_category_spread(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of distinct categories that list each sign page."""
     return P.sign_category_spread(site_pages(spark, base_dir))
+
+
+def page_link_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Directed edges between page URLs as the crawl follows them."""
+    return G.page_link_edges(site_pages(spark, base_dir))
+
+
+def reachable_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Breadth-first reachability from the index pages, with depth."""
+    return G.reachable_pages(site_pages(spark, base_dir))
+
+
+def category_page_chains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category, the chain of pages reached through next-page links."""
+    return G.category_page_chains(site_pages(spark, base_dir))
+
+
+def sign_site_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole crawl: one sign record per index page, category and sign link."""
+    return G.sign_site_crawl(site_pages(spark, base_dir))
+
+
+def category_backup_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """File name and line count of each per-category backup of the crawl."""
+    return G.category_backup_files(G.sign_site_crawl(site_pages(spark, base_dir)))

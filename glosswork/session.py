@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +57,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for an intermediate table inside the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def materialize(df, label: str = "table"):
+    """Write ``df`` once as parquet in the shared checkpoint folder and read it back.
+
+    Used to cut lineage in iterative jobs: the result survives lost
+    executors, costs a single pass (a reliable RDD checkpoint would compute
+    its input twice) and keeps columnar compression.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"glosswork-{label}-{uuid.uuid4().hex}")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
