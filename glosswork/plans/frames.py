@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glosswork.operators import frames as W
+from glosswork.operators import scoring as S
+from glosswork.session import materialize
 from glosswork.sources.tables import clip_frames, sign_videos
 
 CROP = 4
@@ -14,11 +16,19 @@ STRIDE = 1
 
 
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return W.valid_frames(clip_frames(spark, base_dir), sign_videos(spark, base_dir))
+    """Valid frames, written once as a table in the shared checkpoint folder.
+
+    Every frame job starts from this table; writing it once keeps the
+    validation shuffle from being recomputed in each branch of the plans
+    built on top of it, and gives a restart point that survives lost
+    executors.
+    """
+    return materialize(W.valid_frames(clip_frames(spark, base_dir), sign_videos(spark, base_dir)),
+                       "valid-frames")
 
 
 def _resampled_idx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return W.resample_plan(_valid(spark, base_dir))
+    return materialize(W.resample_plan(_valid(spark, base_dir)), "resampled")
 
 
 def frame_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,3 +107,47 @@ def window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_frame_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median of raw values per video and channel."""
     return W.approx_channel_median(_valid(spark, base_dir))
+
+
+def preprocessed_frames(valid: DataFrame) -> DataFrame:
+    """Valid frames replaced by their 48 preprocessed values."""
+    return valid.select("video_id", "idx", "fps", W.preprocess(
+        F.col("feat"), F.col("height"), F.col("width"), F.col("channels"), CROP).alias("feat"))
+
+
+def clip_windows(frames: DataFrame, videos: DataFrame) -> DataFrame:
+    """Windows of preprocessed frames for every video.
+
+    Frames are preprocessed before resampling (it is per frame and the
+    resampler only copies frames), so upsampled copies are not
+    preprocessed twice.
+    """
+    prepared = materialize(preprocessed_frames(W.valid_frames(frames, videos)), "prepared")
+    resampled = materialize(W.resample(prepared, "feat"), "resampled")
+    return W.sliding_windows(resampled, "feat", WINDOW, STRIDE)
+
+
+def clip_windows_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole video job: validate, resample, preprocess and cut 16-frame windows.
+
+    Frames that cannot be used go to a quarantine table and catalogued
+    videos without a usable frame are reported, next to the windows, which
+    are written grouped by video when ``out_dir`` is given.
+    """
+    frames = clip_frames(spark, base_dir)
+    videos = sign_videos(spark, base_dir)
+    windows = clip_windows(frames, videos)
+    if out_dir is not None:
+        W.frame_quarantine(frames, videos).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        usable = windows.select("video_id").distinct()
+        (videos.join(usable, "video_id", "left_anti").select("video_id", "url")
+         .write.mode("overwrite").parquet(f"{out_dir}/videos_without_valid_frames"))
+        (windows.repartition("video_id").sortWithinPartitions("video_id", "clip")
+         .write.mode("overwrite").parquet(f"{out_dir}/windows"))
+    return windows
+
+
+def window_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logits and embeddings of every window from the stand-in linear model."""
+    windows = clip_windows(clip_frames(spark, base_dir), sign_videos(spark, base_dir))
+    return S.score_windows(windows)
