@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glosswork.operators import records as R
 from glosswork.operators.labels import dense_index, file_label
 from glosswork.sources.tables import sign_records, sign_videos
+from glosswork.sources.writers import write_csv, write_json_by
 
 VIDEOS_DIR = "videos/"
 
@@ -108,3 +109,28 @@ def video_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, nulls, distinct, min and max per column of the clean video table."""
     return R.column_profile(R.clean_videos(_clean(spark, base_dir)))
+
+
+def sign_dataset_build(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       videos_dir: str = VIDEOS_DIR) -> DataFrame:
+    """Whole cleaning job from backup lines to the labelled manifest.
+
+    Returns the manifest. With ``out_dir`` it also writes, under that
+    folder: the quarantined lines, the clean records as JSON per category,
+    the sorted gloss dictionary, the clean video table, the video counts per
+    category and the manifest, the tables as CSV with a header.
+    """
+    raw = sign_records(spark, base_dir)
+    clean = R.clean_records(raw)
+    videos = R.clean_videos(clean)
+    labelled = manifest(videos, videos_dir)
+    if out_dir is not None:
+        R.quarantine(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        write_json_by(clean, f"{out_dir}/records", "categorie")
+        write_csv(R.sign_dictionary(clean), f"{out_dir}/dictionary")
+        write_csv(videos.select("gloss", "grammar_categorie", "categorie", "video"),
+                  f"{out_dir}/clean_videos", {"grammar_categorie": "grammar-categorie"})
+        write_csv(R.category_video_counts(clean), f"{out_dir}/category_counts")
+        write_csv(labelled.select("path", "gloss", "grammar_categorie", "categorie"),
+                  f"{out_dir}/manifest", {"grammar_categorie": "grammar-categorie"})
+    return labelled
