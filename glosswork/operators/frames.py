@@ -136,32 +136,51 @@ def channel_permute(feat: Column, height: Column, width: Column, channels: Colum
     return F.when(channels == 3, rgb).otherwise(feat)
 
 
+def _crop_source(i: Column, height: Column, width: Column, crop: int) -> tuple[Column, Column]:
+    """Plane index and (row, column) offset in the plane of output value ``i`` of a crop."""
+    cc = crop * crop
+    q = F.floor(i / cc).cast("int")
+    r = F.floor((i % cc) / crop).cast("int") + F.floor((height - crop) / 2).cast("int")
+    c = (i % crop).cast("int") + F.floor((width - crop) / 2).cast("int")
+    return q, r * width + c
+
+
 def center_crop(feat: Column, height: Column, width: Column, channels: Column, crop: int) -> Column:
     """Centred ``crop`` x ``crop`` square of every channel of a channel-major frame."""
-    off_r = F.floor((height - crop) / 2).cast("int")
-    off_c = F.floor((width - crop) / 2).cast("int")
-    cc = crop * crop
+    def pick(i: Column) -> Column:
+        q, rc = _crop_source(i, height, width, crop)
+        return F.element_at(feat, q * height * width + rc + 1)
+
+    return F.transform(F.sequence(F.lit(0), channels * crop * crop - 1), pick)
+
+
+def crop_stored(feat: Column, height: Column, width: Column, channels: Column, crop: int) -> Column:
+    """Centre crop of a stored (row, column, BGR) frame, output channel-major RGB.
 
+    Same values as :func:`center_crop` of :func:`channel_permute`, read
+    straight from the stored layout in one pass.
+    """
     def pick(i: Column) -> Column:
-        q = F.floor(i / cc).cast("int")
-        r = F.floor((i % cc) / crop).cast("int")
-        c = i % crop
-        return F.element_at(feat, q * height * width + (r + off_r) * width + (c + off_c) + 1)
+        q, rc = _crop_source(i, height, width, crop)
+        src = F.when(channels == 3, rc * 3 + (2 - q)).otherwise(rc)
+        return F.element_at(feat, src + 1)
 
-    return F.transform(F.sequence(F.lit(0), channels * cc - 1), pick)
+    return F.transform(F.sequence(F.lit(0), channels * crop * crop - 1), pick)
 
 
-def channel_normalize(feat: Column, channels: Column, mean=(0.5, 0.5, 0.5),
+def channel_normalize(feat: Column, channels: Column, plane: Column, mean=(0.5, 0.5, 0.5),
                       std=(1.0, 1.0, 1.0)) -> Column:
     """``(x - mean) / std`` per channel of a channel-major frame, three channels out.
 
-    A one-channel frame is repeated to three first; any other channel count
-    fails the job, as the scorer needs exactly three.
+    ``plane`` is the number of values per channel (height x width). A
+    one-channel frame is repeated to three first; any other channel count
+    fails the job, as the scorer needs exactly three. The lambda refers only
+    to its element, its index and plain columns, so the input array is
+    built once per frame.
     """
     three = F.when(channels == 1, F.concat(feat, feat, feat)).otherwise(feat)
     checked = F.when((channels == 1) | (channels == 3), three).otherwise(
         F.raise_error(F.lit("frames must have one or three channels")))
-    plane = F.floor(F.size(checked) / 3).cast("int")
     means = F.array(*[F.lit(float(m)) for m in mean])
     stds = F.array(*[F.lit(float(s)) for s in std])
     return F.transform(
@@ -171,12 +190,31 @@ def channel_normalize(feat: Column, channels: Column, mean=(0.5, 0.5, 0.5),
 
 
 def preprocess(feat: Column, height: Column, width: Column, channels: Column,
-               crop: int = 4) -> Column:
-    """Reorder to RGB, scale conditionally, crop the centre, normalise."""
-    rgb = channel_permute(feat, height, width, channels)
-    scaled = conditional_scale(rgb)
-    cut = center_crop(scaled, height, width, channels, crop)
-    return channel_normalize(cut, channels)
+               crop: int = 4, mean=(0.5, 0.5, 0.5), std=(1.0, 1.0, 1.0)) -> Column:
+    """Reorder to RGB, scale conditionally, crop the centre, normalise.
+
+    One ``transform`` over the output values reads each value straight from
+    the stored frame: output value i of channel q (R, G, B) at crop row r and
+    column c is stored value ((r + off) * w + c + off) * 3 + 2 - q, divided by
+    255 when the frame's maximum exceeds 1, then ``(x - mean[q]) / std[q]``.
+    Chaining the steps as nested array functions would instead rebuild each
+    inner array once per element of the outer one. A grey frame reads its
+    single plane for all three channels.
+    """
+    cc = crop * crop
+    means = F.array(*[F.lit(float(m)) for m in mean])
+    stds = F.array(*[F.lit(float(s)) for s in std])
+    scale = F.array_max(feat) > 1
+
+    def value(i: Column) -> Column:
+        q, rc = _crop_source(i, height, width, crop)
+        src = F.when(channels == 3, rc * 3 + (2 - q)).when(channels == 1, rc).otherwise(
+            F.raise_error(F.lit("frames must have one or three channels")))
+        x = F.element_at(feat, src + 1)
+        x = F.when(scale, (x / 255).cast("float")).otherwise(x)
+        return ((x - F.get(means, q)) / F.get(stds, q)).cast("float")
+
+    return F.transform(F.sequence(F.lit(0), F.lit(3 * cc - 1)), value)
 
 
 # ---------------------------------------------------------------------------

@@ -72,18 +72,16 @@ def conditional_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 def center_crop(spark: SparkSession, base_dir: str) -> DataFrame:
     """Centred 4 x 4 crop of every channel-major frame."""
     v = _valid(spark, base_dir)
-    rgb = W.channel_permute(F.col("feat"), F.col("height"), F.col("width"), F.col("channels"))
-    return v.select("video_id", "idx", "height", "width", "channels", rgb.alias("rgb")).select(
-        "video_id", "idx", W.center_crop(F.col("rgb"), F.col("height"), F.col("width"),
-                                         F.col("channels"), CROP).alias("feat"))
+    return v.select("video_id", "idx", W.crop_stored(
+        F.col("feat"), F.col("height"), F.col("width"), F.col("channels"), CROP).alias("feat"))
 
 
 def channel_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel-major frames normalised to (x - 0.5) / 1 with three channels."""
     v = _valid(spark, base_dir)
     rgb = W.channel_permute(F.col("feat"), F.col("height"), F.col("width"), F.col("channels"))
-    return v.select("video_id", "idx", "channels", rgb.alias("rgb")).select(
-        "video_id", "idx", W.channel_normalize(F.col("rgb"), F.col("channels")).alias("feat"))
+    return v.select("video_id", "idx", W.channel_normalize(
+        rgb, F.col("channels"), F.col("height") * F.col("width")).alias("feat"))
 
 
 def frame_preprocess(spark: SparkSession, base_dir: str) -> DataFrame:
