@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glosswork.operators import graph as G
 from glosswork.operators import pages as P
+from glosswork.session import materialize
 from glosswork.sources.tables import site_pages
 
 
@@ -74,9 +75,18 @@ def category_page_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.category_page_chains(site_pages(spark, base_dir))
 
 
-def sign_site_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole crawl: one sign record per index page, category and sign link."""
-    return G.sign_site_crawl(site_pages(spark, base_dir))
+def sign_site_crawl(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                    groups: int = 1) -> DataFrame:
+    """Whole crawl: one sign record per index page, category and sign link.
+
+    With ``out_dir`` the records are also written as one JSON-lines backup
+    per category, resumable by category (see ``write_backups``).
+    """
+    records = G.sign_site_crawl(site_pages(spark, base_dir))
+    if out_dir is not None:
+        records = materialize(records, "crawl")
+        G.write_backups(records, out_dir, groups)
+    return records
 
 
 def category_backup_files(spark: SparkSession, base_dir: str) -> DataFrame:
