@@ -142,4 +142,6 @@ def region_anchors(html: Column, ids: tuple[str, ...], list_children: bool = Fal
     def _scan(pages: pd.Series) -> pd.Series:
         return pages.map(lambda h: scan_anchors(h, ids, list_children))
 
-    return _scan(html)
+    # Marked non-deterministic so that the optimizer never splits the call
+    # (for example when pruning struct fields), which would scan each page twice.
+    return _scan.asNondeterministic()(html)

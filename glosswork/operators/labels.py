@@ -4,7 +4,9 @@
 Instead the rows are range-partitioned by the key and sorted inside each
 partition; a tiny per-partition count table (one row per partition) gives
 each partition its starting offset, and a row's number is that offset plus
-its position inside the partition.
+its position inside the partition. The partitioned, numbered rows are
+written once to the shared checkpoint folder, so the count and the final
+numbering read the same rows and a lost executor does not re-run the sort.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glosswork.session import materialize
+
 
 def dense_index(df: DataFrame, order_by: list[str], name: str = "i",
                 num_partitions: int | None = None) -> DataFrame:
@@ -25,6 +29,7 @@ def dense_index(df: DataFrame, order_by: list[str], name: str = "i",
     ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = materialize(ranged, "dense-index")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     # One row per partition: a global window over it is cheap and bounded.
     offsets = counts.withColumn(
