@@ -135,14 +135,18 @@ def clip_windows_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     frames = clip_frames(spark, base_dir)
     videos = sign_videos(spark, base_dir)
     windows = clip_windows(frames, videos)
-    if out_dir is not None:
-        W.frame_quarantine(frames, videos).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        usable = windows.select("video_id").distinct()
-        (videos.join(usable, "video_id", "left_anti").select("video_id", "url")
-         .write.mode("overwrite").parquet(f"{out_dir}/videos_without_valid_frames"))
-        (windows.repartition("video_id").sortWithinPartitions("video_id", "clip")
-         .write.mode("overwrite").parquet(f"{out_dir}/windows"))
-    return windows
+    if out_dir is None:
+        return windows
+    W.frame_quarantine(frames, videos).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    # Range partitioning on (video_id, clip) keeps each video's windows in
+    # sorted runs while a very long video is split over several tasks.
+    (windows.repartitionByRange("video_id", "clip").sortWithinPartitions("video_id", "clip")
+     .write.mode("overwrite").parquet(f"{out_dir}/windows"))
+    written = spark.read.parquet(f"{out_dir}/windows")
+    usable = written.select("video_id").distinct()
+    (videos.join(usable, "video_id", "left_anti").select("video_id", "url")
+     .write.mode("overwrite").parquet(f"{out_dir}/videos_without_valid_frames"))
+    return written
 
 
 def window_scores(spark: SparkSession, base_dir: str) -> DataFrame:

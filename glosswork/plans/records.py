@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glosswork.operators import records as R
 from glosswork.operators.labels import dense_index, file_label
+from glosswork.session import materialize
 from glosswork.sources.tables import sign_records, sign_videos
 from glosswork.sources.writers import write_csv, write_json_by
 
@@ -121,16 +122,20 @@ def sign_dataset_build(spark: SparkSession, base_dir: str, out_dir: str | None =
     category and the manifest, the tables as CSV with a header.
     """
     raw = sign_records(spark, base_dir)
-    clean = R.clean_records(raw)
+    if out_dir is None:
+        return manifest(R.clean_videos(R.clean_records(raw)), videos_dir)
+    # Every output derives from the parsed lines: parse once, write once.
+    parsed = materialize(R.parse_lines(raw), "parsed-lines")
+    clean = parsed.where(F.col("reason").isNull()).select(*R.CLEAN_COLUMNS)
     videos = R.clean_videos(clean)
-    labelled = manifest(videos, videos_dir)
-    if out_dir is not None:
-        R.quarantine(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        write_json_by(clean, f"{out_dir}/records", "categorie")
-        write_csv(R.sign_dictionary(clean), f"{out_dir}/dictionary")
-        write_csv(videos.select("gloss", "grammar_categorie", "categorie", "video"),
-                  f"{out_dir}/clean_videos", {"grammar_categorie": "grammar-categorie"})
-        write_csv(R.category_video_counts(clean), f"{out_dir}/category_counts")
-        write_csv(labelled.select("path", "gloss", "grammar_categorie", "categorie"),
-                  f"{out_dir}/manifest", {"grammar_categorie": "grammar-categorie"})
+    labelled = materialize(manifest(videos, videos_dir), "manifest")
+    (parsed.where(F.col("reason").isNotNull()).select("rec_id", "file_name", "line", "reason")
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    write_json_by(clean, f"{out_dir}/records", "categorie")
+    write_csv(R.sign_dictionary(clean), f"{out_dir}/dictionary")
+    write_csv(labelled.select("gloss", "grammar_categorie", "categorie", "video"),
+              f"{out_dir}/clean_videos", {"grammar_categorie": "grammar-categorie"})
+    write_csv(R.category_video_counts(clean), f"{out_dir}/category_counts")
+    write_csv(labelled.select("path", "gloss", "grammar_categorie", "categorie"),
+              f"{out_dir}/manifest", {"grammar_categorie": "grammar-categorie"})
     return labelled

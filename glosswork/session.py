@@ -35,8 +35,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
     The folder comes from ``spark.checkpoint.dir``. Only when the session
-    names none (a local run) is a fresh folder created under the system
-    temporary directory, and recorded in the session so later calls agree.
+    names none and runs in local mode is a fresh folder created under the
+    system temporary directory, and recorded in the session so later calls
+    agree; on a cluster the setting is required, since a machine-local
+    folder is not visible to the other executors.
     """
     conf_dir = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
@@ -47,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
     local_dir = tempfile.mkdtemp(prefix="glosswork-ckpt-")
     spark.conf.set(CHECKPOINT_CONF, local_dir)
     sc.setCheckpointDir(local_dir)

@@ -40,9 +40,18 @@ def read_csv(spark, path: str, schema: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
+def spread_by(df: DataFrame, column: str) -> DataFrame:
+    """Range-partition by ``column``, then by a hash of the whole row.
+
+    Rows of one value stay together in sorted ranges, but a value holding a
+    large share of all rows is split over several tasks instead of one.
+    """
+    return df.repartitionByRange(column, F.xxhash64(*df.columns))
+
+
 def write_json_by(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
     """JSON lines grouped into one folder per value of ``column``."""
-    df.repartition(column).write.mode(mode).partitionBy(column).json(path)
+    spread_by(df, column).write.mode(mode).partitionBy(column).json(path)
 
 
 def write_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:

@@ -178,3 +178,17 @@ def test_crawl_backups_resume_without_loss_or_repeat(spark, data_root, scratch_d
     sample = json.loads(full[0].value)
     assert set(sample) == {"href", "text", "type", "video"}
     assert all(r.file.endswith(".txt") and " " not in r.file for r in full)
+
+
+def test_backups_read_back_into_clean_records(spark, data_root, scratch_dir):
+    from glosswork.operators import records as R
+    from glosswork.sources.files import read_backup_lines
+    folder = os.path.join(data_root, "sf0.001")
+    records = site.sign_site_crawl(spark, folder, out_dir=scratch_dir)
+    clean = R.clean_records(read_backup_lines(spark, scratch_dir))
+    got = sorted((r.categorie, r.href, r.text, r.grammar_categorie) for r in clean.collect())
+    # Pages with two videos give list lines, which cleaning sets aside.
+    want = sorted((r.categorie.replace(" ", "-"), r.href, r.gloss, r.grammar_categorie)
+                  for r in records.collect() if len(r.videos) <= 1)
+    assert got == want
+    assert clean.where("video is null").count() == 0
