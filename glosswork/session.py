@@ -74,3 +74,19 @@ def materialize(df, label: str = "table"):
     path = scratch_path(spark, f"glosswork-{label}-{uuid.uuid4().hex}")
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize_counted(df, label: str = "table"):
+    """Like :func:`materialize`, and also return the number of rows written.
+
+    The count is observed during the write itself (``DataFrame.observe``),
+    so no second job reads the table just to count it.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    path = scratch_path(spark, f"glosswork-{label}-{uuid.uuid4().hex}")
+    seen = Observation(f"rows-{uuid.uuid4().hex}")
+    df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("error").parquet(path)
+    return spark.read.parquet(path), int(seen.get["n"])
