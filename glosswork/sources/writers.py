@@ -36,8 +36,8 @@ def write_csv(df: DataFrame, path: str, header_names: dict[str, str] | None = No
 
 
 def read_csv(spark, path: str, schema: str) -> DataFrame:
-    """Read back a CSV written by :func:`write_csv`."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read back a CSV written by :func:`write_csv` (quoted values may span lines)."""
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
 def spread_by(df: DataFrame, column: str) -> DataFrame:
