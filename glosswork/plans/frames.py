@@ -31,9 +31,18 @@ def _resampled_idx(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(W.resample_plan(_valid(spark, base_dir)), "resampled")
 
 
-def frame_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-video integrity report of the stored frames."""
-    return W.frame_validation(clip_frames(spark, base_dir), sign_videos(spark, base_dir))
+def frame_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-video integrity report of the stored frames.
+
+    A catalogued video without frames is flagged by ``n_rows = 0``. With
+    ``out_dir`` the unusable frames (unknown video, null or wrong-length
+    ``feat``) are written to ``out_dir/quarantine`` with their reason.
+    """
+    frames = clip_frames(spark, base_dir)
+    videos = sign_videos(spark, base_dir)
+    if out_dir is not None:
+        W.frame_quarantine(frames, videos).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return W.frame_validation(frames, videos)
 
 
 def videos_without_frames(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,9 +18,21 @@ def _clean(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> Da
     return R.clean_records(sign_records(spark, base_dir), keep)
 
 
-def sign_records_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean records: key spellings reconciled, video made scalar."""
-    return _clean(spark, base_dir)
+def sign_records_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean records: key spellings reconciled, video made scalar.
+
+    With ``out_dir`` the bad lines are written to ``quarantine`` (rec_id,
+    file name, line, reason) and the clean records as JSON lines under
+    ``records/categorie=<name>/``.
+    """
+    if out_dir is None:
+        return _clean(spark, base_dir)
+    parsed = materialize(R.parse_lines(sign_records(spark, base_dir)), "parsed-lines")
+    clean = parsed.where(F.col("reason").isNull()).select(*R.CLEAN_COLUMNS)
+    (parsed.where(F.col("reason").isNotNull()).select("rec_id", "file_name", "line", "reason")
+     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+    write_json_by(clean, f"{out_dir}/records", "categorie")
+    return clean
 
 
 def record_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,14 +51,25 @@ def sign_gloss_table(spark: SparkSession, base_dir: str) -> DataFrame:
         "rec_id", "categorie", "href", "text", "grammar_categorie", "video", "gloss")
 
 
-def sign_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sorted distinct glosses over all clean records."""
-    return R.sign_dictionary(_clean(spark, base_dir))
+def sign_dictionary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sorted distinct glosses over all clean records (CSV with header in ``out_dir``)."""
+    glosses = R.sign_dictionary(_clean(spark, base_dir))
+    if out_dir is not None:
+        write_csv(glosses, out_dir)
+    return glosses
+
 
+def clean_videos(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records with a video, projected and with the grammar category repaired.
 
-def clean_videos(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records with a video, projected and with the grammar category repaired."""
-    return R.clean_videos(_clean(spark, base_dir))
+    With ``out_dir`` the table is written as CSV with the header
+    ``gloss,grammar-categorie,categorie,video``, blanks kept.
+    """
+    videos = R.clean_videos(_clean(spark, base_dir))
+    if out_dir is not None:
+        write_csv(videos.select("gloss", "grammar_categorie", "categorie", "video"), out_dir,
+                  {"grammar_categorie": "grammar-categorie"})
+    return videos
 
 
 def unknown_grammar_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,9 +125,18 @@ def manifest(videos: DataFrame, videos_dir: str = VIDEOS_DIR) -> DataFrame:
         "gloss", "grammar_categorie", "categorie", "video", "rec_id")
 
 
-def video_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sequential zero-padded file labels for every clean video record."""
-    return manifest(R.clean_videos(_clean(spark, base_dir)))
+def video_manifest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                   videos_dir: str = VIDEOS_DIR) -> DataFrame:
+    """Sequential zero-padded file labels for every clean video record.
+
+    With ``out_dir`` the manifest is written as CSV with the header
+    ``path,gloss,grammar-categorie,categorie``.
+    """
+    labelled = manifest(R.clean_videos(_clean(spark, base_dir)), videos_dir)
+    if out_dir is not None:
+        write_csv(labelled.select("path", "gloss", "grammar_categorie", "categorie"), out_dir,
+                  {"grammar_categorie": "grammar-categorie"})
+    return labelled
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,9 +45,24 @@ def crawl_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.crawl_failures(site_pages(spark, base_dir))
 
 
-def latest_page_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The page store after upserting every fetch."""
-    return P.latest_page_store(site_pages(spark, base_dir))
+def latest_page_store(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """The page store after upserting every fetch.
+
+    With ``store_dir`` the fetches are merged into the existing store table
+    there (one row per URL); with ``out_dir`` the merged store is written
+    there, ready to be the next run's ``store_dir``. Merging the same fetches
+    again changes nothing.
+    """
+    fetches = site_pages(spark, base_dir)
+    if store_dir is None:
+        store = P.latest_page_store(fetches)
+    else:
+        store = P.merge_page_store(spark.read.parquet(store_dir), fetches)
+    if out_dir is not None:
+        store.write.mode("error").parquet(out_dir)
+        store = spark.read.parquet(out_dir)
+    return store
 
 
 def crawl_gloss_repair(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,3 +28,26 @@ def test_json_by_category_folders(spark, scratch_dir):
     assert folders == ["categorie=Arte", "categorie=Comida"]
     back = spark.read.json(path)
     assert sorted((r.rec_id, r.categorie) for r in back.collect()) == [(1, "Comida"), (2, "Comida"), (3, "Arte")]
+
+
+def test_job_outputs_are_written(spark, data_root, scratch_dir):
+    from glosswork.plans import frames, records, site, vocab
+    folder = os.path.join(data_root, "odd")
+
+    def out(name):
+        return os.path.join(scratch_dir, name)
+
+    records.sign_records_ingest(spark, folder, out_dir=out("ingest"))
+    records.sign_dictionary(spark, folder, out_dir=out("dictionary"))
+    records.clean_videos(spark, folder, out_dir=out("videos"))
+    records.video_manifest(spark, folder, out_dir=out("manifest"))
+    vocab.lexicon_headwords(spark, folder, out_dir=out("headwords"))
+    frames.frame_validation(spark, folder, out_dir=out("validation"))
+    store = site.latest_page_store(spark, folder, out_dir=out("store"))
+    again = site.latest_page_store(spark, folder, store_dir=out("store"))
+    assert sorted(store.collect()) == sorted(again.collect())
+    assert spark.read.text(out("manifest")).first().value == "path,gloss,grammar-categorie,categorie"
+    assert spark.read.text(out("videos")).first().value == "gloss,grammar-categorie,categorie,video"
+    assert spark.read.parquet(out("ingest/quarantine")).count() > 0
+    assert spark.read.parquet(out("validation/quarantine")).count() > 0
+    assert spark.read.json(out("headwords")).count() > 0
