@@ -158,3 +158,17 @@ def test_streaming_record_ingest_equals_the_batch_ingest(spark, folder):
     from glosswork.plans import records
     batch = records.sign_records_ingest(spark, folder)
     check(streams.streaming_record_ingest(spark, folder), [r.asDict() for r in batch.collect()])
+
+
+def test_window_scores_equal_the_model_applied_in_numpy(spark, data_root):
+    from glosswork.operators.scoring import linear_model_factory
+    folder = os.path.join(data_root, "sf0.001")
+    model = linear_model_factory()()
+    windows = {(r.video_id, r.clip): np.array(r.frames, dtype=np.float32)
+               for r in frames.clip_windows_job(spark, folder).collect()}
+    scores = frames.window_scores(spark, folder).collect()
+    assert len(scores) == len(windows)
+    for r in scores:
+        want = model(windows[(r.video_id, r.clip)].reshape(1, -1))
+        assert np.allclose(r.logits, want["logits"][0], atol=1e-4)
+        assert np.allclose(r.embds, want["embds"][0], atol=1e-4)
