@@ -8,6 +8,10 @@ written under the same batch id. A window emitted early and changed by later
 frames is thus replaced: reading keeps, per video, the windows of the latest
 batch that touched it. The state folder and the query checkpoint together
 let a stopped run resume without losing or repeating frames.
+
+Cost: a video's windows are rebuilt from all its frames each time a batch
+touches it, so a recording that arrives over many batches is re-windowed
+that many times; only touched videos are read (semi-join on video_id).
 """
 
 from __future__ import annotations
