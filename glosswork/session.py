@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Intermediate tables written by this process, so that they (and only they)
+# can be removed once their results are no longer needed.
+_WRITTEN: list[str] = []
+
 
 def build_session(master: str = "local[*]", app_name: str = "glosswork",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -73,6 +77,7 @@ def materialize(df, label: str = "table"):
     spark = df.sparkSession
     path = scratch_path(spark, f"glosswork-{label}-{uuid.uuid4().hex}")
     df.write.mode("error").parquet(path)
+    _WRITTEN.append(path)
     return spark.read.parquet(path)
 
 
@@ -89,4 +94,23 @@ def materialize_counted(df, label: str = "table"):
     path = scratch_path(spark, f"glosswork-{label}-{uuid.uuid4().hex}")
     seen = Observation(f"rows-{uuid.uuid4().hex}")
     df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("error").parquet(path)
+    _WRITTEN.append(path)
     return spark.read.parquet(path), int(seen.get["n"])
+
+
+def drop_intermediate(spark: SparkSession) -> list[str]:
+    """Delete the intermediate tables this process wrote; return their paths.
+
+    Call it only after the results built on them have been used: the
+    DataFrames returned by the jobs read those tables lazily. Nothing else
+    in the checkpoint folder is touched.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    removed = []
+    while _WRITTEN:
+        path = _WRITTEN.pop()
+        p = hadoop_path(path)
+        p.getFileSystem(conf).delete(p, True)
+        removed.append(path)
+    return removed

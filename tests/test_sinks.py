@@ -51,3 +51,15 @@ def test_job_outputs_are_written(spark, data_root, scratch_dir):
     assert spark.read.parquet(out("ingest/quarantine")).count() > 0
     assert spark.read.parquet(out("validation/quarantine")).count() > 0
     assert spark.read.json(out("headwords")).count() > 0
+
+
+def test_drop_intermediate_removes_only_its_own_tables(spark, scratch_dir):
+    from glosswork.session import checkpoint_dir, drop_intermediate, materialize
+    keep = os.path.join(checkpoint_dir(spark), "not-ours")
+    spark.range(3).write.mode("overwrite").parquet(keep)
+    drop_intermediate(spark)
+    table = materialize(spark.range(5), "probe")
+    assert table.count() == 5
+    removed = drop_intermediate(spark)
+    assert len(removed) == 1 and not os.path.exists(removed[0])
+    assert os.path.exists(keep)
