@@ -27,17 +27,19 @@ def good_fetches(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status") == 200) & F.col("html").isNotNull())
 
 
-def latest_good_fetch(pages: DataFrame) -> DataFrame:
-    """One row per URL: its latest successful fetch (ties: larger page_id).
+def latest_by_url(fetches: DataFrame) -> DataFrame:
+    """One row per URL: the latest of the given fetches (ties: larger page_id).
 
     ``row_number() = 1`` lets Spark insert a map-side group limit before the
     shuffle, so a URL fetched many times sends one row per map task.
     """
     w = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    return (good_fetches(pages)
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .drop("_rn"))
+    return fetches.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def latest_good_fetch(pages: DataFrame) -> DataFrame:
+    """One row per URL: its latest successful fetch (ties: larger page_id)."""
+    return latest_by_url(good_fetches(pages))
 
 
 def index_pages(pages: DataFrame) -> DataFrame:
@@ -196,9 +198,14 @@ def video_list_json(videos: Column) -> Column:
 
 
 def sign_page_videos(pages: DataFrame) -> DataFrame:
-    """Media URLs of each sign page, or the no-video sentinel."""
-    return (sign_pages(pages)
-            .select("url", "page_id", video_sources(F.col("html")).alias("videos"))
+    """Media URLs of each sign page, or the no-video sentinel.
+
+    The media list is extracted from each fetch before the latest fetch per
+    URL is chosen, so the shuffle moves short lists instead of page bodies.
+    """
+    fetches = good_fetches(pages.where(F.col("url").contains(SIGN_MARK))).select(
+        "url", "page_id", "fetched_at", video_sources(F.col("html")).alias("videos"))
+    return (latest_by_url(fetches).select("url", "page_id", "videos")
             .withColumn("video", F.when(F.size("videos") == 0, F.lit(NO_VIDEO))
                         .otherwise(video_list_json(F.col("videos")))))
 
