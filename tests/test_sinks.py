@@ -63,3 +63,20 @@ def test_drop_intermediate_removes_only_its_own_tables(spark, scratch_dir):
     removed = drop_intermediate(spark)
     assert len(removed) == 1 and not os.path.exists(removed[0])
     assert os.path.exists(keep)
+
+
+def test_a_hot_category_is_written_by_several_tasks(spark, scratch_dir):
+    rows = [(i, "Hot" if i % 10 else f"cold{i % 7}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "rec_id bigint, categorie string")
+    path = os.path.join(scratch_dir, "hot")
+    # At this size adaptive execution would merge all partitions into one;
+    # on real data it merges only small ones, so switch merging off here.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        write_json_by(df, path, "categorie")
+    finally:
+        spark.conf.set(key, "true")
+    files = [f for f in os.listdir(os.path.join(path, "categorie=Hot")) if f.endswith(".json")]
+    assert len(files) >= 2
+    assert spark.read.json(path).where("categorie = 'Hot'").count() == 1800
