@@ -1,0 +1,63 @@
+"""How fingerprints respond when half of a text is replaced by its neighbour's."""
+
+from __future__ import annotations
+
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from glosswork.llm.ordered import block_borders, block_of, follower_of
+from glosswork.llm.winnow import GRAM, WINDOW, as_text, likeness, winnow
+
+SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+          "near_edited double, near_next double, n_hashes long, positions array<long>")
+
+
+def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                        gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Fingerprint each text, its edited form and the next text, and compare them.
+
+    Next means the next smaller id; the smallest is followed by the largest.
+    In the edited text the last half of the characters (rounded down) gives
+    way to as many from the start of the next text, or all it has. A null text
+    counts as empty. Null ids come after all others; rows of one id are
+    ordered by text. A table with one row is its own next.
+
+    Documents are dealt into blocks of consecutive ids. The first document of
+    the next block is its largest id, which is the border between the two, so
+    it alone is sent to both.
+    """
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    borders = block_borders(rows, "doc_id", "text")
+    placed = rows.select("doc_id", "text", block_of(F.col("doc_id"), borders).alias("block"),
+                         follower_of(F.col("doc_id"), borders).alias("next_block"))
+    copies = F.array(F.struct("block", F.lit(False).alias("guest")),
+                     F.struct(F.col("next_block").alias("block"), F.lit(True).alias("guest")))
+    dealt = (placed.withColumn("copy", F.explode(copies)).select("doc_id", "text", "copy.block", "copy.guest")
+             .where("block IS NOT NULL"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("guest", "ascending"), ("doc_id", "descending"), ("text", "descending")])
+        ids, texts = table.column("doc_id").to_pylist(), table.column("text")
+        n = table.column("guest").to_pylist().count(False)
+        out = []
+        now = texts[0].as_py()
+        print_now = winnow(now, gram, window)
+        for i in range(n):
+            # Only a table of null ids has no border to send: it follows itself.
+            after = texts[i + 1 if i + 1 < len(ids) else 0].as_py()
+            print_after = winnow(after, gram, window)
+            half = len(now) // 2
+            edited = now[:len(now) - half] + after[:half]
+            print_edited = winnow(edited, gram, window)
+            out.append((ids[i], len(now), sha256(edited.encode()).hexdigest(), as_text(print_now[0]),
+                        as_text(print_edited[0]), likeness(print_now[0], print_edited[0]),
+                        likeness(print_now[0], print_after[0]), len(print_now[0]), print_now[1]))
+            now, print_now = after, print_after
+        names = [c.split()[0] for c in SCHEMA.split(", ")]
+        kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64())]
+        return pa.table({c: pa.array(v, k) for c, v, k in zip(names, zip(*out) if out else [()] * len(names), kinds)})
+
+    return dealt.groupBy("block").applyInArrow(compare, SCHEMA)
