@@ -113,7 +113,7 @@ def _planes(prints: np.ndarray) -> np.ndarray:
     padded = np.zeros(-(-len(prints) // 64) * 64, np.uint64)
     padded[:len(prints)] = prints
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 64, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view(np.uint64).reshape(64, -1)
+    return np.ascontiguousarray(np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little")).view(np.uint64)[:, :, 0]
 
 
 def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

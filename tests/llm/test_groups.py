@@ -70,6 +70,15 @@ def test_links_in_large_files_match_all_pairs(radius):
         assert group == want
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 63, 64, 65, 130])
+def test_bit_planes_hold_the_fingerprints(n):
+    prints = np.random.default_rng(n).integers(0, 1 << 63, n, dtype=np.uint64)
+    planes = simhash._planes(prints)
+    assert planes.shape == (64, -(-n // 64))
+    for i, p in enumerate(prints.tolist()):
+        assert sum((int(planes[b, i >> 6]) >> (i & 63) & 1) << b for b in range(64)) == p
+
+
 def test_links_are_found_over_all_files(spark):
     rng = np.random.default_rng(0)
     base = int(rng.integers(0, 1 << 62))

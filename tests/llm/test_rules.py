@@ -145,11 +145,11 @@ def test_unmarked_pages_lose_what_their_host_repeats(spark):
     notice = "this site uses small files to remember what you read here"
     body = "only page {0} tells how man {1} went home {0} times and {1} more"
     html = "<body><p>{}</p><div>{} {}</div></body>"
-    rows = [(i, f"http://h.com/{i}", html.format(body.format(i, i * 7), notice, f"tail {i}")) for i in range(4)]
-    rows += [(9, "http://other.com/", html.format(body.format(9, 63), notice, "tail 9")), (10, None, None),
+    rows = [(i, f"http://h.com/{i}", html.format(body.format(i, i * 7), notice, f"{i} tail")) for i in range(4)]
+    rows += [(9, "http://other.com/", html.format(body.format(9, 63), notice, "9 tail")), (10, None, None),
              (11, "http://h.com/a", ARTICLE), (0, "http://h.com/0", rows[0][2])]
     found = sorted((r.page_id, r.text) for r in extract.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
-    assert found[0] == found[1] == (0, body.format(0, 0) + "\n\ntail 0")
-    assert found[3] == (2, body.format(2, 14) + "\n\ntail 2")
-    assert dict(found)[9] == body.format(9, 63) + "\n\n" + notice + " tail 9"
+    assert found[0] == found[1] == (0, body.format(0, 0) + "\n\n0 tail")
+    assert found[3] == (2, body.format(2, 14) + "\n\n2 tail")
+    assert dict(found)[9] == body.format(9, 63) + "\n\n" + notice + " 9 tail"
     assert dict(found)[10] == "" and dict(found)[11].startswith("One & two\n\nFirst")
