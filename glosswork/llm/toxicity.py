@@ -35,6 +35,7 @@ BATCH = 64
 THRESHOLD = 0.7
 
 _KEEP_WORDS = 400_000
+PART = 20_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -75,6 +76,17 @@ def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return rows[order], np.searchsorted(owners[order], np.arange(len(words)))
 
 
+def many_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`word_features` for a whole vocabulary, a part at a time."""
+    rows, first, done = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
+    for i in range(0, len(words), PART):
+        r, f = word_features(words[i:i + PART])
+        rows.append(r.astype(np.int32))
+        first.append(f + done)
+        done += len(r)
+    return np.concatenate(rows), np.concatenate(first)
+
+
 @dataclass
 class Network:
     """Weights by name: ``table`` (embeddings), gates of both directions, attention and output."""
@@ -134,6 +146,19 @@ def forward(net: Network, gates: np.ndarray, ids: np.ndarray, mask: np.ndarray,
     return w["out"] @ pooled + w["bias"][0]
 
 
+def word_gates(net: Network, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The words' share of the gates of both directions, a part at a time."""
+    w = net.weights
+    out = np.empty((2, len(first), 3 * STATE), np.float32)
+    ends = np.append(first, len(rows))
+    for i in range(0, len(first), PART):
+        j = min(i + PART, len(first))
+        x = embed(net, rows[ends[i]:ends[j]], first[i:j] - ends[i])
+        for d in range(2):
+            out[d, i:j] = x @ w["in"][d] + w["gate_bias"][d]
+    return out
+
+
 def in_parts(net: Network, gates: np.ndarray, ids: np.ndarray, mask: np.ndarray, part: int = 1024) -> np.ndarray:
     """Logits of any number of windows, in parts that fit a processor's cache."""
     return np.concatenate([forward(net, gates, ids[:, i:i + part], mask[:, i:i + part]) for i in range(0, ids.shape[1], part)])
@@ -193,15 +218,17 @@ class Reader:
         self.number: dict[bytes, int] = {}
         self.gates = np.zeros((2, 0, 3 * STATE), np.float32)
 
+    def enrol(self, texts: list[list[bytes]]) -> list[bytes]:
+        """Number the words not seen before, and return them."""
+        new = [w for w in dict.fromkeys(w for t in texts for w in t) if w not in self.number and w] + [b""] * (b"" not in self.number)
+        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+        return new
+
     def learn(self, texts: list[list[bytes]]) -> None:
         if len(self.number) > _KEEP_WORDS:
             self.forget()
-        new = list({w for t in texts for w in t}.difference(self.number)) + [b""] * (b"" not in self.number)
-        if new:
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            w = self.net.weights
-            inputs = np.concatenate([embed(self.net, *word_features(new[i:i + 50_000])) for i in range(0, len(new), 50_000)])
-            self.gates = np.concatenate([self.gates, np.stack([inputs @ w["in"][d] + w["gate_bias"][d] for d in range(2)])], axis=1)
+        if new := self.enrol(texts):
+            self.gates = np.concatenate([self.gates, word_gates(self.net, *many_features(new))], axis=1)
 
     def windows(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word numbers by place and window, the mask, and the text of each window."""
@@ -242,10 +269,10 @@ def train(texts: list[bytes], labels: list[int], turns: int = TURNS, seed: int =
     toxic = np.array(labels) == 1
     weight = np.where(toxic, np.clip((~toxic).sum() / max(1, toxic.sum()) / 2, 1, 8), 1).astype(np.float32)
     reader = Reader(net)
-    reader.learn(words)
-    rows, first = word_features(list(reader.number))
+    rows, first = many_features(reader.enrol(words))
     counts = np.diff(np.append(first, len(rows)))
     ids, mask, owner = reader.windows(words)
+    del words, reader
     mean = {k: np.zeros_like(v) for k, v in w.items()}
     square = {k: np.zeros_like(v) for k, v in w.items()}
     turn = 0
@@ -253,9 +280,7 @@ def train(texts: list[bytes], labels: list[int], turns: int = TURNS, seed: int =
         # The first rounds know nothing yet and take windows by chance.
         rating = rng.random(ids.shape[1])
         if turn > turns // 8:
-            inputs = embed(net, rows, first)
-            gates = np.stack([inputs @ w["in"][d] + w["gate_bias"][d] for d in range(2)])
-            rating = in_parts(net, gates, ids, mask)
+            rating = in_parts(net, word_gates(net, rows, first), ids, mask)
         by_text = np.lexsort((-rating, owner))
         worst = by_text[np.concatenate([[True], owner[by_text][1:] != owner[by_text][:-1]])]
         more = rng.permutation(np.flatnonzero(~toxic[owner]))[:len(worst)]
