@@ -6,6 +6,7 @@ expressions, so the work stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -16,11 +17,6 @@ UNKNOWN_GRAMMAR = "unknow"   # spelling used by the crawled data for an unparsed
 NO_VIDEO = "no-video"        # sentinel written when a sign page has no video
 SITE_ROOT = "https://signs.example.org"
 
-# Ranges scanned for characters that decompose into one base letter plus
-# combining marks: Latin-1, Latin Extended A/B, IPA, Greek, Cyrillic and
-# Latin Extended Additional.
-_FOLD_RANGES = ((0x00C0, 0x0250), (0x0370, 0x0530), (0x1E00, 0x1F00))
-
 
 def _fold_tables() -> tuple[str, str, dict[str, str]]:
     """Build the accent-folding map from the Unicode canonical decomposition.
@@ -30,18 +26,19 @@ def _fold_tables() -> tuple[str, str, dict[str, str]]:
     become explicit replacements.
     """
     src, dst, multi = [], [], {}
-    for lo, hi in _FOLD_RANGES:
-        for cp in range(lo, hi):
-            ch = chr(cp)
-            base = "".join(c for c in unicodedata.normalize("NFD", ch)
-                           if not unicodedata.combining(c))
-            if base == ch or not base:
-                continue
-            if len(base) == 1:
-                src.append(ch)
-                dst.append(base)
-            else:
-                multi[ch] = base
+    for ch in map(chr, range(0x80, sys.maxunicode + 1)):
+        # Only characters with a canonical decomposition can change.
+        if unicodedata.decomposition(ch)[:1] in ("", "<"):
+            continue
+        base = "".join(c for c in unicodedata.normalize("NFD", ch)
+                       if not unicodedata.combining(c))
+        if base == ch or not base:
+            continue
+        if len(base) == 1:
+            src.append(ch)
+            dst.append(base)
+        else:
+            multi[ch] = base
     return "".join(src), "".join(dst), multi
 
 

@@ -65,16 +65,10 @@ def page_anchors(pages: DataFrame) -> DataFrame:
 # Category index pages
 
 
-def _first_wins(links: Column) -> Column:
-    """Mark each link with the position of the first link of equal gloss."""
-    return F.transform(
-        links,
-        lambda x, i: F.struct(
-            x["pos"].alias("pos"), x["href"].alias("href"), x["gloss"].alias("gloss"),
-            F.get(F.filter(F.slice(links, 1, i + 1), lambda y: y["gloss"] == x["gloss"]), 0)["pos"]
-            .alias("kept_pos"),
-        ),
-    )
+def _first_wins(links: DataFrame) -> DataFrame:
+    """Mark each link with the position of the page's first link of equal gloss."""
+    same = Window.partitionBy("page_id", "url", "gloss")
+    return links.withColumn("kept_pos", F.when(F.col("gloss").isNotNull(), F.min("pos").over(same)))
 
 
 def category_candidates(pages: DataFrame) -> DataFrame:
@@ -90,8 +84,8 @@ def category_candidates(pages: DataFrame) -> DataFrame:
         F.col("raw"),
         lambda a: F.struct(a["pos"].alias("pos"), a["href"].alias("href"),
                            fold_lower(a["text"]).alias("gloss")))
-    return idx.select("page_id", "url", F.explode(_first_wins(links)).alias("c")).select(
-        "page_id", "url", "c.pos", "c.href", "c.gloss", "c.kept_pos")
+    return _first_wins(idx.select("page_id", "url", F.explode(links).alias("c"))
+                       .select("page_id", "url", "c.pos", "c.href", "c.gloss"))
 
 
 def category_links(pages: DataFrame) -> DataFrame:

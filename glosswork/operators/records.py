@@ -32,9 +32,12 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     keys = F.expr("json_object_keys(line)")
+    # In brackets, a line with one object and nothing else is a list of one.
+    held = F.expr("try_parse_json(concat('[', line, ']'))")
     one_object = (keys.isNotNull()
                   & line.rlike("^" + _JSON_WS + "\\{")
-                  & line.rlike("\\}" + _JSON_WS + "$"))
+                  & F.try_variant_get(held, "$[0]", "variant").isNotNull()
+                  & F.try_variant_get(held, "$[1]", "variant").isNull())
     parsed = raw.select(
         "*",
         F.when(one_object, keys).alias("_keys"),
@@ -124,10 +127,13 @@ def category_video_counts(records: DataFrame) -> DataFrame:
 def counts_wide(counts: DataFrame, key: str = "categorie", value: str = "count") -> DataFrame:
     """Transpose ``(key, value)`` rows into one row with a column per key.
 
-    Spark first finds the distinct keys (a small aggregation over the count
-    table, one row per key), then pivots in one grouped aggregation.
+    The distinct keys, which become the columns, are found first and passed to
+    the pivot, so their number has no limit but that of columns. A null key
+    becomes the column ``null``.
     """
-    return counts.groupBy().pivot(key).agg(F.sum(value))
+    named = counts.withColumn(key, F.coalesce(F.col(key), F.lit("null")))
+    keys = [r[0] for r in named.select(key).distinct().orderBy(key).collect()]
+    return named.groupBy().pivot(key, keys).agg(F.sum(value))
 
 
 def grammar_category_counts(records: DataFrame) -> DataFrame:

@@ -49,16 +49,29 @@ def linear_model_factory(n_frames: int = 16, n_values: int = 48, n_classes: int
 def score_column(frames: Column, make_model: Callable[[], Callable], n_frames: int,
                  n_values: int, batch_size: int = 256) -> Column:
     """Model output struct for a column of windows (``array<array<float>>``)."""
-    udf = predict_batch_udf(make_model, return_type=SCORE_TYPE, batch_size=batch_size,
+    def make():
+        predict = make_model()
+
+        def scored(windows: np.ndarray) -> dict[str, np.ndarray]:
+            # A model without embeddings has empty ones, which become null below.
+            return {"embds": np.zeros((len(windows), 0), np.float32)} | predict(windows)
+
+        return scored
+
+    udf = predict_batch_udf(make, return_type=SCORE_TYPE, batch_size=batch_size,
                             input_tensor_shapes=[[n_frames * n_values]])
     return udf(F.flatten(frames))
 
 
 def score_windows(windows: DataFrame, make_model: Callable[[], Callable] | None = None,
                   n_frames: int = 16, n_values: int = 48, batch_size: int = 256) -> DataFrame:
-    """``(video_id, clip, t_mid, logits, embds)`` for every window."""
+    """``(video_id, clip, t_mid, logits, embds)`` for every window.
+
+    ``embds`` is null for a model that returns logits alone.
+    """
     model = make_model or linear_model_factory(n_frames, n_values)
     scored = windows.select("video_id", "clip", "t_mid",
                             score_column(F.col("frames"), model, n_frames, n_values,
                                          batch_size).alias("s"))
-    return scored.select("video_id", "clip", "t_mid", "s.logits", "s.embds")
+    return scored.select("video_id", "clip", "t_mid", "s.logits",
+                         F.when(F.size("s.embds") > 0, F.col("s.embds")).alias("embds"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,7 +160,12 @@ def clip_windows_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return written
 
 
-def window_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Logits and embeddings of every window from the stand-in linear model."""
+def window_scores(spark: SparkSession, base_dir: str, make_model: Callable[[], Callable] | None = None,
+                  n_frames: int = 16, n_values: int = 48) -> DataFrame:
+    """Logits, and embeddings if the model has them, of every window.
+
+    ``make_model`` builds the caller's model once per worker (see
+    ``score_windows``); by default a fixed linear model stands in.
+    """
     windows = clip_windows(clip_frames(spark, base_dir), sign_videos(spark, base_dir))
-    return S.score_windows(windows)
+    return S.score_windows(windows, make_model, n_frames, n_values)

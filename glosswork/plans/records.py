@@ -107,9 +107,10 @@ def approx_distinct_glosses(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.approx_distinct_glosses(_clean(spark, base_dir))
 
 
-def record_upsert_by_href(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest written record per link."""
-    return R.latest_by_href(_clean(spark, base_dir, keep=("written_at",)))
+def record_upsert_by_href(spark: SparkSession, base_dir: str, table: DataFrame | None = None) -> DataFrame:
+    """Latest written record per link, merged into ``table`` (an earlier result) if one is given."""
+    clean = _clean(spark, base_dir, keep=("written_at",))
+    return R.latest_by_href(clean) if table is None else R.merge_by_href(table, clean)
 
 
 def video_url_links(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glosswork.operators import frames as W
@@ -54,7 +54,9 @@ def _write_batch(out_dir: str, videos: DataFrame, n: int, stride: int):
         so_far = (spark.read.schema(FRAME_SCHEMA + ", batch bigint").parquet(frames_dir)
                   .where(F.col("batch") <= batch_id).drop("batch")
                   .join(touched, "video_id", "left_semi"))
-        (video_windows(so_far, videos, n, stride)
+        # A touched video without windows leaves a row without a clip, which
+        # takes the place of windows written before.
+        (touched.join(video_windows(so_far, videos, n, stride), "video_id", "left")
          .write.mode("overwrite").parquet(os.path.join(windows_dir, f"batch={batch_id}")))
     return write
 
@@ -74,6 +76,5 @@ def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current windows: per video, those of the latest batch that touched it."""
     w = spark.read.schema("video_id bigint, clip int, t_beg int, t_mid double, batch bigint").parquet(
         os.path.join(out_dir, "windows"))
-    latest = Window.partitionBy("video_id")
-    return (w.withColumn("_last", F.max("batch").over(latest))
-            .where(F.col("batch") == F.col("_last")).drop("batch", "_last"))
+    latest = w.groupBy("video_id").agg(F.max("batch").alias("batch"))
+    return w.where("clip IS NOT NULL").join(latest, ["video_id", "batch"], "left_semi").drop("batch")
