@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glosswork.llm import edits, extract, mixing, packing, pii, quality, repeats, simhash, toxicity, url_rules
+from glosswork.llm import extract, mixing, packing, pii, quality, repeats, simhash, toxicity, url_rules
 from glosswork.sources.tables import read_table
 
 #: Site rules of the crawl; a rule covers subdomains and every path below it.
@@ -22,11 +22,6 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, tables_dir, "documents"))
 
 
-def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all texts, and their likeness to an edited form and to the next text."""
-    return edits.edited_fingerprints(read_table(spark, tables_dir, "documents"))
-
-
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of each document, by SimHash of three-word shingles within two bits."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, radius=2)

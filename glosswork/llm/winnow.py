@@ -81,3 +81,32 @@ def document_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return rows.mapInArrow(scan, "doc_id long, hashes array<long>, positions array<long>")
+
+
+def compare_fingerprints(rows: DataFrame, text: str, others: tuple[str, ...], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """Fingerprint a column of texts and compare it with other texts in the same row.
+
+    The text columns give way to ``fingerprint`` (the chosen hashes), its
+    ``positions`` and, for each of ``others``, ``<name>_fingerprint`` and
+    ``near_<name>``, their likeness from 0 to 1. All other columns stay. Null texts
+    count as empty.
+    """
+    kept = [f for f in rows.schema.fields if f.name not in (text, *others)]
+    added = [f"{o}_fingerprint string, near_{o} double" for o in others]
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "fingerprint string", "positions array<long>", *added])
+
+    def scan(batches):
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                b = whole.slice(at, 512)
+                own = [winnow(t, gram, window) for t in b.column(text).to_pylist()]
+                out = {f.name: b.column(f.name) for f in kept}
+                out["fingerprint"] = pa.array([as_text(h) for h, _ in own], pa.string())
+                out["positions"] = pa.array([p for _, p in own], pa.list_(pa.int64()))
+                for o in others:
+                    found = [winnow(t, gram, window)[0] for t in b.column(o).to_pylist()]
+                    out[f"{o}_fingerprint"] = pa.array(map(as_text, found), pa.string())
+                    out[f"near_{o}"] = pa.array([likeness(h, x) for (h, _), x in zip(own, found)], pa.float64())
+                yield pa.RecordBatch.from_pydict(out)
+
+    return rows.mapInArrow(scan, schema)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections import defaultdict
 
@@ -10,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from glosswork.llm import components, edits, repeats, simhash, winnow
+from glosswork.llm import components, repeats, simhash, winnow
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -163,26 +162,13 @@ def test_equal_runs_have_equal_hashes_anywhere():
     assert h[0] == h[18] and len(set(h.tolist())) == len(h) - 5
 
 
-def test_edited_texts(docs, odd_docs, no_docs):
-    rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), reverse=True)
-    found = {r.doc_id: r for r in edits.edited_fingerprints(docs).collect()}
-    assert len(found) == len(rows)
-    for k, (i, t) in enumerate(rows):
-        after = rows[(k + 1) % len(rows)][1]
-        half = len(t) // 2
-        edited = t[:len(t) - half] + after[:half]
-        assert found[i].n_chars == len(t)
-        assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert found[i].near_next == winnow.likeness(winnow.winnow(t)[0], winnow.winnow(after)[0])
-    assert edits.edited_fingerprints(odd_docs).count() == 7
-    assert edits.edited_fingerprints(no_docs).count() == 0
-
-
-def test_blocks_of_edited_texts_join_up(docs, monkeypatch):
-    whole = sorted(map(str, edits.edited_fingerprints(docs).collect()))
-    borders = edits.block_borders
-    monkeypatch.setattr(edits, "block_borders", lambda *a: borders(*a, 2000))
-    assert sorted(map(str, edits.edited_fingerprints(docs).collect())) == whole
+def test_texts_are_compared_in_their_rows(spark):
+    rows = [(1, "abc " * 40, "abc " * 40, "xyz " * 40), (2, None, "", None), (3, "a", "", "a")]
+    table = spark.createDataFrame(rows, "n long, text string, same string, other string")
+    found = winnow.compare_fingerprints(table, "text", ("same", "other"))
+    assert found.columns[:2] == ["n", "fingerprint"]
+    assert sorted((r.n, r.near_same, r.near_other) for r in found.collect()) == [(1, 1.0, 0.0), (2, 1.0, 1.0), (3, 0.0, 1.0)]
+    assert all((r.fingerprint == r.same_fingerprint) == (r.near_same == 1) for r in found.collect())
 
 
 def test_document_fingerprints_keep_positions(docs):
