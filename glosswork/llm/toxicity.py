@@ -96,7 +96,7 @@ class Network:
     @staticmethod
     def fresh(seed: int = 5) -> Network:
         rng = np.random.default_rng(seed)
-        draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
+        draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
         return Network({
             "table": (rng.standard_normal((WORD_ROWS + RUN_ROWS, WIDTH)) * 0.05).astype(np.float32),
             "in": np.stack([draw(WIDTH, 3 * STATE) for _ in range(2)]), "gate_bias": np.zeros((2, 3 * STATE), np.float32),

@@ -13,7 +13,7 @@ def make_texts(seed: int = 1) -> list[str | None]:
     """Invented prose with copies, near copies, shared passages and odd texts."""
     rng = random.Random(seed)
     vocabulary = ["".join(rng.choices("abdeilnorstu", k=rng.randint(1, 8))) for _ in range(400)]
-    prose = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    prose = lambda n: " ".join(rng.choices(vocabulary, k=n))
     passage = prose(30)
     texts = [prose(rng.randint(1, 120)) for _ in range(60)]
     texts += [f"{prose(15)}\n{passage} {prose(12)}" for _ in range(10)]
