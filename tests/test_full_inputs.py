@@ -51,7 +51,7 @@ def test_categories_with_one_file_name_lose_nothing(spark, scratch_dir):
     assert graph.write_backups(table, out) == []
     whole = f"{scratch_dir}/whole"
     graph.write_backups(table, whole, groups=2)
-    read = lambda p: sorted(r.value for r in spark.read.text(f"{p}/file=*").collect())
+    read = lambda p: sorted(r.value for r in spark.read.text(f"{p}/file=*").collect())
     assert read(out) == read(whole) and len(read(out)) == 4
 
 
@@ -72,7 +72,7 @@ def test_streams_read_tables_of_several_files(spark, data_root, scratch_dir):
 
 def test_late_frame_takes_back_windows(spark, scratch_dir):
     videos = spark.createDataFrame([(1, "u", 16.0, 1, 1, 3, 1, None)], "video_id long, url string, fps double, height int, width int, channels int, n_frames int, decoded_at timestamp")
-    frame = lambda *f: spark.createDataFrame([(1, 0, list(f))], SF.FRAME_SCHEMA)
+    frame = lambda *f: spark.createDataFrame([(1, 0, list(f))], SF.FRAME_SCHEMA)
     source, out = f"{scratch_dir}/frames", f"{scratch_dir}/windows"
     frame(1.0, 2.0, 3.0).coalesce(1).write.parquet(source)
     SF.run_frame_windows(spark, source, videos, out, n=1).awaitTermination()
