@@ -15,29 +15,27 @@ from pyspark.sql import functions as F
 
 TARGET_FPS = 16.0
 FPS_TOLERANCE = 0.01
-BLOCK = 4096          # positions per block for per-video scans
-VIDEO_SALT = 16       # buckets that spread one video's frames in joins
+BLOCK = 4096          # positions of a video that one task handles together
 
 VIDEO_ATTRS = ("fps", "height", "width", "channels")
 
 
-def join_per_video(rows: DataFrame, per_video: DataFrame, spread_by: str = "idx",
-                   how: str = "inner", salt: int = VIDEO_SALT) -> DataFrame:
-    """Join per-frame rows with a one-row-per-video table, spreading hot videos.
+def block_of(pos: str | Column, block: int = BLOCK) -> Column:
+    """Number of the block that holds position ``pos``."""
+    return F.floor((F.col(pos) if isinstance(pos, str) else pos) / block)
 
-    Each video row is repeated ``salt`` times and each frame row picks the
-    copy given by its position, so the rows of one long video are joined in
-    ``salt`` tasks instead of one.
-    """
-    v = per_video.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    f = rows.withColumn("_salt", F.pmod(F.col(spread_by), F.lit(salt)))
-    return f.join(v, ["video_id", "_salt"], how).drop("_salt")
 
+def join_per_video(rows: DataFrame, per_video: DataFrame, how: str = "inner", block: int = BLOCK) -> DataFrame:
+    """Join per-frame rows with a one-row-per-video table, block by block.
 
-def with_video_attrs(frames: DataFrame, videos: DataFrame, attrs=VIDEO_ATTRS,
-                     how: str = "inner") -> DataFrame:
-    """Frames with their video's attributes; unknown videos drop out (inner)."""
-    return join_per_video(frames, videos.select("video_id", *attrs), "idx", how)
+    The video's row is repeated for each block of positions that its frames
+    fill, so a long video is joined in as many tasks as it has blocks. The
+    rows keep their block number as ``_blk`` and stay together by it, so a
+    later grouping by position needs no second shuffle.
+    """
+    placed = rows.withColumn("_blk", block_of("idx", block))
+    filled = placed.select("video_id", "_blk").distinct().join(per_video, "video_id")
+    return placed.join(filled, ["video_id", "_blk"], how)
 
 
 def frame_size(h: Column, w: Column, c: Column) -> Column:
@@ -51,18 +49,18 @@ def valid_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
     height x width x channels; identical copies of a row count once and a
     position whose copies differ is dropped.
     """
-    j = with_video_attrs(frames, videos)
+    j = join_per_video(frames, videos.select("video_id", *VIDEO_ATTRS))
     ok = j.where(F.col("feat").isNotNull()
                  & (F.size("feat") == frame_size(F.col("height"), F.col("width"), F.col("channels"))))
-    per_pos = ok.groupBy("video_id", "idx", *VIDEO_ATTRS).agg(
+    per_pos = ok.groupBy("video_id", "_blk", "idx", *VIDEO_ATTRS).agg(
         F.min("feat").alias("feat"), F.max("feat").alias("_other"))
-    return per_pos.where(F.col("feat") == F.col("_other")).drop("_other")
+    return per_pos.where(F.col("feat") == F.col("_other")).drop("_other", "_blk")
 
 
 def frame_quarantine(frames: DataFrame, videos: DataFrame) -> DataFrame:
     """Stored frames that cannot be used, with the reason."""
     v = videos.select("video_id", "height", "width", "channels", F.lit(True).alias("_known"))
-    j = join_per_video(frames, v, "idx", "left")
+    j = join_per_video(frames, v, "left")
     reason = (F.when(F.col("_known").isNull(), "unknown_video")
               .when(F.col("feat").isNull(), "null_feat")
               .when(F.size("feat") != frame_size(F.col("height"), F.col("width"), F.col("channels")),
@@ -73,7 +71,7 @@ def frame_quarantine(frames: DataFrame, videos: DataFrame) -> DataFrame:
 def frame_validation(frames: DataFrame, videos: DataFrame) -> DataFrame:
     """Per-video integrity report of the stored frames."""
     v = videos.select("video_id", "height", "width", "channels", "n_frames")
-    j = join_per_video(frames, v.select("video_id", "height", "width", "channels"), "idx", "left")
+    j = join_per_video(frames, v.select("video_id", "height", "width", "channels"), "left")
     expected = frame_size(F.col("height"), F.col("width"), F.col("channels"))
     bad = F.col("height").isNull() | (F.col("feat").isNotNull() & (F.size("feat") != expected))
     stats = j.groupBy("video_id").agg(
@@ -204,17 +202,21 @@ def preprocess(feat: Column, height: Column, width: Column, channels: Column,
     cc = crop * crop
     means = F.array(*[F.lit(float(m)) for m in mean])
     stds = F.array(*[F.lit(float(s)) for s in std])
-    scale = F.array_max(feat) > 1
+    plane = F.sequence(F.lit(0), F.lit(3 * cc - 1))
 
-    def value(i: Column) -> Column:
-        q, rc = _crop_source(i, height, width, crop)
-        src = F.when(channels == 3, rc * 3 + (2 - q)).when(channels == 1, rc).otherwise(
-            F.raise_error(F.lit("frames must have one or three channels")))
-        x = F.element_at(feat, src + 1)
-        x = F.when(scale, (x / 255).cast("float")).otherwise(x)
-        return ((x - F.get(means, q)) / F.get(stds, q)).cast("float")
+    def values(scaled: bool) -> Column:
+        def value(i: Column) -> Column:
+            q, rc = _crop_source(i, height, width, crop)
+            src = F.when(channels == 3, rc * 3 + (2 - q)).when(channels == 1, rc).otherwise(
+                F.raise_error(F.lit("frames must have one or three channels")))
+            x = F.element_at(feat, src + 1)
+            x = (x / 255).cast("float") if scaled else x
+            return ((x - F.get(means, q)) / F.get(stds, q)).cast("float")
+
+        return F.transform(plane, value)
 
-    return F.transform(F.sequence(F.lit(0), F.lit(3 * cc - 1)), value)
+    # The maximum is taken once per frame, outside the loop over its values.
+    return F.when(F.array_max(feat) > 1, values(True)).otherwise(values(False))
 
 
 # ---------------------------------------------------------------------------
@@ -222,21 +224,23 @@ def preprocess(feat: Column, height: Column, width: Column, channels: Column,
 
 
 def block_rank(df: DataFrame, group: str, pos: str, name: str = "rank",
-               block: int = BLOCK) -> DataFrame:
+               block: int = BLOCK, total: str | None = None) -> DataFrame:
     """0-based rank of ``pos`` within ``group`` (``pos`` unique per group).
 
     Rows are ranked inside blocks of ``block`` positions; a per-block count
     table (one row per block) gives each block its offset. No task sees more
-    than one block of rows, however long a group is.
+    than one block of rows, however long a group is. ``total`` names a column
+    for the number of rows of the group.
     """
-    b = df.withColumn("_blk", F.floor(F.col(pos) / block))
+    b = df.withColumn("_blk", block_of(pos, block))
     counts = b.groupBy(group, "_blk").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(
             Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)))
+    extra = [] if total is None else [F.sum("_n").over(Window.partitionBy(group)).alias(total)]
     inner = Window.partitionBy(group, "_blk").orderBy(pos)
-    return (b.join(offsets.select(group, "_blk", "_off"), [group, "_blk"])
+    return (b.join(offsets.select(group, "_blk", "_off", *extra), [group, "_blk"])
             .withColumn(name, (F.col("_off") + F.row_number().over(inner) - 1).cast("int"))
             .drop("_blk", "_off"))
 
@@ -244,7 +248,7 @@ def block_rank(df: DataFrame, group: str, pos: str, name: str = "rank",
 def next_present(df: DataFrame, group: str, pos: str, name: str = "next",
                  block: int = BLOCK) -> DataFrame:
     """The next larger ``pos`` of the same group (null for the last)."""
-    b = df.withColumn("_blk", F.floor(F.col(pos) / block))
+    b = df.withColumn("_blk", block_of(pos, block))
     firsts = b.groupBy(group, "_blk").agg(F.min(pos).alias("_first"))
     carry = firsts.withColumn(
         "_carry", F.lead("_first").over(Window.partitionBy(group).orderBy("_blk")))
@@ -294,48 +298,43 @@ def window_counts(resampled: DataFrame, n: int = 16, stride: int = 1) -> DataFra
                     (F.col("n_frames") < n).alias("padded"))
 
 
-def window_members(resampled: DataFrame, payload: str, n: int = 16, stride: int = 1,
-                   block: int = BLOCK) -> DataFrame:
-    """Rows ``(video_id, clip, t_beg, slot, <payload>)``: frame ``slot`` of each clip.
+def window_slots(resampled: DataFrame, n: int = 16, block: int = BLOCK) -> DataFrame:
+    """Place every frame in the blocks whose windows hold it.
+
+    Adds the frame's rank ``_r`` in its video, the video's number of frames
+    ``_t`` and the block ``_b``. Block b builds the windows that begin at ranks
+    b * block and up, so only the first ``n - 1`` frames of a block also go to
+    the block before (or to several, if blocks are shorter than windows).
+    """
+    ranked = block_rank(resampled, "video_id", "idx", "_r", block, total="_t")
+    first = F.greatest(F.lit(0), block_of(F.col("_r") - (n - 1), block))
+    return ranked.withColumn("_b", F.explode(F.sequence(first, block_of("_r", block))))
+
+
+def cut_windows(slots: DataFrame, payload: str, n: int = 16, stride: int = 1,
+                block: int = BLOCK, out: str = "frames") -> DataFrame:
+    """Windows of the placed frames, built inside each block; keeps the block ``_b``.
 
-    Each ranked frame is sent to the clips that contain it, and the last
-    frame also fills the padded slots of a short video, so windows are later
-    assembled by grouping on ``(video_id, clip)``: groups of exactly ``n``.
+    A window is the frame it begins at and the ``n - 1`` after it. The last
+    window is moved back to end at the last frame, and the last frame of a
+    short video fills up its only window.
     """
-    ranked = block_rank(resampled, "video_id", "idx", "_r", block)
-    counts = window_counts(resampled, n, stride).select(
-        "video_id", F.col("n_frames").alias("_t"), F.col("clips").alias("_clips"))
-    r = join_per_video(ranked, counts, "_r")
-    big_n = F.greatest(F.col("_t"), F.lit(n))
-    last_start = big_n - n
-    # Clip j starts at least(j * stride, N - n); it holds ranks start .. start + n - 1.
-    lo = F.greatest(F.lit(0), F.ceil((F.col("_r") - n + 1) / stride)).cast("bigint")
-    hi = F.least(F.floor(F.col("_r") / stride), F.col("_clips") - 1).cast("bigint")
-    plain = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
-    # The clamped last clip starts at N - n, which may not be a stride multiple.
-    clamp = F.when((F.col("_r") >= last_start) & (F.col("_r") < last_start + n),
-                   F.array(F.col("_clips") - 1)).otherwise(F.array().cast("array<bigint>"))
-    clips = F.array_distinct(F.concat(plain, clamp))
-    member = r.select("video_id", payload, "_r", "_t", "_clips",
-                      F.explode(clips).alias("clip"))
-    start = F.least(F.col("clip") * stride, F.greatest(F.col("_t"), F.lit(n)) - n)
-    member = member.where(F.col("_r") - start < n).withColumn("t_beg", start.cast("int"))
-    member = member.withColumn("slot", (F.col("_r") - F.col("t_beg")).cast("int"))
-    # Padding: the last frame of a short video repeats in slots T .. n - 1.
-    pad = F.when((F.col("_t") < n) & (F.col("_r") == F.col("_t") - 1),
-                 F.sequence(F.col("slot"), F.lit(n - 1))).otherwise(F.array(F.col("slot")))
-    return member.select("video_id", F.col("clip").cast("int").alias("clip"), "t_beg",
-                         F.explode(pad).alias("slot"), payload)
+    ahead = Window.partitionBy("video_id", "_b").orderBy("_r").rowsBetween(0, n - 1)
+    last_start = F.greatest(F.col("_t"), F.lit(n)) - n
+    begins = ((block_of("_r", block) == F.col("_b")) & (F.col("_r") <= last_start)
+              & ((F.col("_r") % stride == 0) | (F.col("_r") == last_start)))
+    held = F.col("_held")
+    full = F.when(F.size(held) < n, F.concat(held, F.array_repeat(F.element_at(held, -1), n - F.size(held))))
+    return (slots.withColumn("_held", F.collect_list(payload).over(ahead)).where(begins)
+            .select("video_id", "_b", F.ceil(F.col("_r") / stride).cast("int").alias("clip"),
+                    F.col("_r").cast("int").alias("t_beg"), (F.col("_r") + n / 2).cast("double").alias("t_mid"),
+                    full.otherwise(held).alias(out)))
 
 
 def sliding_windows(resampled: DataFrame, payload: str = "idx", n: int = 16, stride: int = 1,
                     block: int = BLOCK, out: str = "frames") -> DataFrame:
     """One row per (video_id, clip): start, mid-point and the clip's payloads."""
-    m = window_members(resampled, payload, n, stride, block)
-    return (m.groupBy("video_id", "clip", "t_beg")
-            .agg(F.array_sort(F.collect_list(F.struct("slot", payload))).alias("_s"))
-            .select("video_id", "clip", "t_beg", (F.col("t_beg") + n / 2).cast("double").alias("t_mid"),
-                    F.transform("_s", lambda s: s[payload]).alias(out)))
+    return cut_windows(window_slots(resampled, n, block), payload, n, stride, block, out).drop("_b")
 
 
 # ---------------------------------------------------------------------------

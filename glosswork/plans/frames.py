@@ -18,19 +18,14 @@ STRIDE = 1
 
 
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid frames, written once as a table in the shared checkpoint folder.
-
-    Every frame job starts from this table; writing it once keeps the
-    validation shuffle from being recomputed in each branch of the plans
-    built on top of it, and gives a restart point that survives lost
-    executors.
-    """
-    return materialize(W.valid_frames(clip_frames(spark, base_dir), sign_videos(spark, base_dir)),
-                       "valid-frames")
+    """Valid frames, lazily; a job that reads them more than once writes them first."""
+    return W.valid_frames(clip_frames(spark, base_dir), sign_videos(spark, base_dir))
 
 
 def _resampled_idx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return materialize(W.resample_plan(_valid(spark, base_dir)), "resampled")
+    """Resampled positions; frame contents are read only to tell which are valid."""
+    positions = materialize(_valid(spark, base_dir).select("video_id", "idx", "fps"), "valid-positions")
+    return materialize(W.resample_plan(positions), "resampled")
 
 
 def frame_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +59,7 @@ def frame_range_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def frame_resample(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frames resampled to 16 per second by position."""
-    return W.resample(_valid(spark, base_dir))
+    return W.resample(materialize(_valid(spark, base_dir), "valid-frames"))
 
 
 def channel_permute(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,16 +119,24 @@ def preprocessed_frames(valid: DataFrame) -> DataFrame:
         F.col("feat"), F.col("height"), F.col("width"), F.col("channels"), CROP).alias("feat"))
 
 
-def clip_windows(frames: DataFrame, videos: DataFrame) -> DataFrame:
+def clip_windows(frames: DataFrame, videos: DataFrame, per_video: DataFrame | None = None) -> DataFrame:
     """Windows of preprocessed frames for every video.
 
     Frames are preprocessed before resampling (it is per frame and the
     resampler only copies frames), so upsampled copies are not
-    preprocessed twice.
+    preprocessed twice. Windows are planned on positions alone; frame
+    contents join the plan at the end. Columns of ``per_video`` (one row per
+    ``video_id``) are added to each of the video's windows.
     """
     prepared = materialize(preprocessed_frames(W.valid_frames(frames, videos)), "prepared")
-    resampled = materialize(W.resample(prepared, "feat"), "resampled")
-    return W.sliding_windows(resampled, "feat", WINDOW, STRIDE)
+    plan = materialize(W.resample_plan(prepared.select("video_id", "idx", "fps")), "resampled")
+    slots = W.window_slots(plan, WINDOW)
+    contents = prepared.select("video_id", F.col("idx").alias("src_idx"), "feat")
+    windows = W.cut_windows(slots.join(contents, ["video_id", "src_idx"]), "feat", WINDOW, STRIDE)
+    if per_video is not None:
+        blocks = slots.select("video_id", "_b").distinct().join(per_video, "video_id")
+        windows = windows.join(blocks, ["video_id", "_b"], "left")
+    return windows.drop("_b")
 
 
 def clip_windows_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
