@@ -197,6 +197,30 @@ def video_url_links(records: DataFrame, videos: DataFrame) -> DataFrame:
     return recs.join(vids, "video").select("rec_id", "video_id", "video")
 
 
+def dataset_coverage(raw: DataFrame, videos: DataFrame, usable: DataFrame) -> DataFrame:
+    """Lines per category: all, bad, without video, with one, decoded, and with usable frames.
+
+    ``usable`` lists the ``video_id`` of videos with a valid frame. Lines are
+    counted per category and media URL before the join, so a URL that many
+    lines share is one row per category there.
+    """
+    good = F.col("reason").isNull()
+    shown = good & has_video(F.col("video"))
+    lines = (parse_lines(raw).groupBy("categorie", F.when(shown, F.col("video")).alias("url"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.count_if(~good).alias("_bad")))
+    urls = (videos.join(usable.withColumn("_ok", F.lit(True)), "video_id", "left")
+            .groupBy("url").agg(F.count("_ok").alias("_n_ok")))
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_n")).otherwise(0))
+
+    return lines.join(urls, "url", "left").groupBy("categorie").agg(
+        F.sum("_n").alias("n_lines"), F.sum("_bad").alias("n_bad"),
+        (total(F.col("url").isNull()) - F.sum("_bad")).alias("n_no_video"),
+        total(F.col("url").isNotNull()).alias("n_video"),
+        total(F.col("_n_ok").isNotNull()).alias("n_decoded"), total(F.col("_n_ok") > 0).alias("n_usable"))
+
+
 PROFILE_COLUMNS = ("gloss", "grammar_categorie", "categorie", "video")
 
 

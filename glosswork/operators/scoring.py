@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,8 @@ SCORE_TYPE = T.StructType([
     T.StructField("embds", T.ArrayType(T.FloatType())),
 ])
 
+TOP_TYPE = T.StructType([T.StructField("class_id", T.IntegerType()), T.StructField("peak", T.DoubleType())])
+
 
 def linear_model_factory(n_frames: int = 16, n_values: int = 48, n_classes: int = 16,
                          n_embed: int = 8, seed: int = 7) -> Callable[[], Callable]:
@@ -46,6 +48,27 @@ def linear_model_factory(n_frames: int = 16, n_values: int = 48, n_classes: int
     return make
 
 
+def periodic_model_factory(n_frames: int = 16, n_values: int = 48, n_classes: int = 1064,
+                           period: int = 1069) -> Callable[[], Callable]:
+    """A linear video model with weights from a formula, the stand-in for timelines.
+
+    Class c weighs the window's mean of value k by
+    ``((c + 1) * (k + 1) mod period) / period - 0.5``. The whole-number part is
+    summed first, so classes that tie do so exactly.
+    """
+
+    def make():
+        whole = (np.outer(np.arange(1, n_values + 1), np.arange(1, n_classes + 1)) % period).astype(np.float64)
+
+        def predict(windows: np.ndarray) -> dict[str, np.ndarray]:
+            means = windows.reshape(len(windows), n_frames, n_values).astype(np.float64).mean(axis=1)
+            return {"logits": means @ whole / period - 0.5 * means.sum(axis=1, keepdims=True)}
+
+        return predict
+
+    return make
+
+
 def score_column(frames: Column, make_model: Callable[[], Callable], n_frames: int,
                  n_values: int, batch_size: int = 256) -> Column:
     """Model output struct for a column of windows (``array<array<float>>``)."""
@@ -75,3 +98,58 @@ def score_windows(windows: DataFrame, make_model: Callable[[], Callable] | None
                                          batch_size).alias("s"))
     return scored.select("video_id", "clip", "t_mid", "s.logits",
                          F.when(F.size("s.embds") > 0, F.col("s.embds")).alias("embds"))
+
+
+def top_classes(windows: DataFrame, make_model: Callable[[], Callable] | None = None,
+                n_frames: int = 16, n_values: int = 48, batch_size: int = 256) -> DataFrame:
+    """``(video_id, clip, t_mid, class_id, peak)``: each window's class of largest logit.
+
+    Ties go to the smaller class. Only the winner leaves the model's worker;
+    embeddings, if the model has them, are not used.
+    """
+    model = make_model or periodic_model_factory(n_frames, n_values)
+
+    def make():
+        predict = model()
+
+        def top(batch: np.ndarray) -> dict[str, np.ndarray]:
+            logits = np.asarray(predict(batch)["logits"])
+            return {"class_id": logits.argmax(axis=1).astype(np.int32), "peak": logits.max(axis=1).astype(np.float64)}
+
+        return top
+
+    udf = predict_batch_udf(make, return_type=TOP_TYPE, batch_size=batch_size,
+                            input_tensor_shapes=[[n_frames * n_values]])
+    return (windows.select("video_id", "clip", "t_mid", udf(F.flatten("frames")).alias("s"))
+            .select("video_id", "clip", "t_mid", "s.class_id", "s.peak"))
+
+
+def _merged(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Join neighbouring segments of one class inside each group."""
+    order = Window.partitionBy(*group).orderBy("first_clip")
+    follows = ((F.lag("class_id").over(order) == F.col("class_id"))
+               & (F.lag("last_clip").over(order) + 1 == F.col("first_clip")))
+    marked = rows.withColumn("_new", F.when(follows, 0).otherwise(1))
+    numbered = marked.withColumn("_seg", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*group, "_seg").agg(
+        F.min("first_clip").alias("first_clip"), F.max("last_clip").alias("last_clip"),
+        F.min("t_from").alias("t_from"), F.max("t_to").alias("t_to"),
+        F.first("class_id").alias("class_id"), F.max("peak").alias("peak")).drop("_seg")
+
+
+def timeline(tops: DataFrame, block: int = 4096) -> DataFrame:
+    """Merge neighbouring clips of equal top class into segments per video.
+
+    Clips are merged inside blocks of ``block`` clips. Then only the first and
+    the last segment of each block can go on in another block, so just those
+    are compared along the whole video.
+    """
+    clips = tops.select("video_id", F.floor(F.col("clip") / block).alias("_b"), F.col("clip").alias("first_clip"),
+                        F.col("clip").alias("last_clip"), F.col("t_mid").alias("t_from"),
+                        F.col("t_mid").alias("t_to"), "class_id", "peak")
+    whole = Window.partitionBy("video_id", "_b")
+    local = _merged(clips, ["video_id", "_b"]).withColumn(
+        "_border", (F.col("first_clip") == F.min("first_clip").over(whole))
+        | (F.col("last_clip") == F.max("last_clip").over(whole))).drop("_b")
+    joined = _merged(local.where("_border").drop("_border"), ["video_id"])
+    return joined.unionByName(local.where("NOT _border").drop("_border"))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glosswork.operators import frames as W
+from glosswork.operators import records as R
 from glosswork.operators import scoring as S
 from glosswork.session import materialize
-from glosswork.sources.tables import clip_frames, sign_videos
+from glosswork.sources.tables import clip_frames, sign_records, sign_videos
 
 CROP = 4
 WINDOW = 16
@@ -172,3 +173,45 @@ def window_scores(spark: SparkSession, base_dir: str, make_model: Callable[[], C
     """
     windows = clip_windows(clip_frames(spark, base_dir), sign_videos(spark, base_dir))
     return S.score_windows(windows, make_model, n_frames, n_values)
+
+
+def sign_timeline(spark: SparkSession, base_dir: str, make_model: Callable[[], Callable] | None = None) -> DataFrame:
+    """Signs recognised along each video: runs of windows with the same top class.
+
+    ``make_model`` builds the caller's model, as for ``window_scores``. Each
+    segment has its first and last clip, their mid-points, the class and its
+    largest logit. The winning classes are written once, since merging reads
+    them several times and the model is the costly part.
+    """
+    windows = clip_windows(clip_frames(spark, base_dir), sign_videos(spark, base_dir))
+    tops = materialize(S.top_classes(windows, make_model), "top-classes")
+    return materialize(S.timeline(tops), "timeline").select(
+        "video_id", "first_clip", "last_clip", "t_from", "t_to", "class_id", "peak")
+
+
+def labelled_clips_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training clips: every window of preprocessed frames with the glosses of its video.
+
+    A video's glosses are those of all clean records that name its media URL,
+    sorted; a video that no record names has none. With ``out_dir`` the
+    labelled windows, the bad record lines and the unusable frames are written.
+    """
+    frames, videos, lines = clip_frames(spark, base_dir), sign_videos(spark, base_dir), sign_records(spark, base_dir)
+    named = (R.with_gloss(R.clean_records(lines)).where((F.col("gloss") != "") & F.col("video").isNotNull())
+             .groupBy(F.col("video").alias("url")).agg(F.sort_array(F.collect_set("gloss")).alias("glosses")))
+    windows = clip_windows(frames, videos, videos.select("video_id", "url").join(named, "url").drop("url"))
+    labelled = windows.select("video_id", "clip", "t_beg", "t_mid",
+                              F.coalesce("glosses", F.array().cast("array<string>")).alias("glosses"), "frames")
+    if out_dir is None:
+        return labelled
+    R.quarantine(lines).write.mode("overwrite").parquet(f"{out_dir}/bad_lines")
+    W.frame_quarantine(frames, videos).write.mode("overwrite").parquet(f"{out_dir}/bad_frames")
+    labelled.write.mode("overwrite").parquet(f"{out_dir}/clips")
+    return spark.read.parquet(f"{out_dir}/clips")
+
+
+def dataset_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category, how many backup lines survive each step up to a video with usable frames."""
+    videos = sign_videos(spark, base_dir)
+    usable = W.valid_frames(clip_frames(spark, base_dir), videos).select("video_id").distinct()
+    return R.dataset_coverage(sign_records(spark, base_dir), videos, usable)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glosswork.operators import records as R
 from glosswork.operators.labels import dense_index, file_label
 from glosswork.session import materialize
+from glosswork.sources.files import read_clean_json
 from glosswork.sources.tables import sign_records, sign_videos
 from glosswork.sources.writers import write_csv, write_json_by
 
@@ -51,6 +52,12 @@ def sign_gloss_table(spark: SparkSession, base_dir: str) -> DataFrame:
         "rec_id", "categorie", "href", "text", "grammar_categorie", "video", "gloss")
 
 
+def gloss_table_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """The gloss table of cleaned per-category JSON files, each one array of records."""
+    records = read_clean_json(spark, path).withColumnRenamed("type", "grammar_categorie")
+    return R.with_gloss(records).select("href", "text", "grammar_categorie", "video", "categorie", "gloss")
+
+
 def sign_dictionary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sorted distinct glosses over all clean records (CSV with header in ``out_dir``)."""
     glosses = R.sign_dictionary(_clean(spark, base_dir))

@@ -28,5 +28,19 @@ def read_backup_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_clean_json(spark: SparkSession, path: str) -> DataFrame:
-    """Cleaned records stored as one JSON array per file (multi-line JSON)."""
-    return spark.read.schema(CLEAN_JSON_SCHEMA).option("multiLine", True).json(path)
+    """Cleaned records stored as one JSON array per file (multi-line JSON).
+
+    Fails if a file lacks a key that it should have or holds another one. The
+    check reads the values as variants, which tell a null from a missing key.
+    """
+    files = spark.read.option("multiLine", True)
+    want = [f.split()[0] for f in CLEAN_JSON_SCHEMA.split(", ")]
+    # Folder names of a partitioned path add columns; they are not keys of the files.
+    extra = set(files.json(path).columns) - set(files.schema(CLEAN_JSON_SCHEMA).json(path).columns)
+    held = files.schema(", ".join(f"{k} variant" for k in want)).json(path)
+    lacking = (held.groupBy(F.col("_metadata.file_path").alias("file"))
+               .agg(*[F.count(k).alias(k) for k in want])
+               .where(" OR ".join(f"{k} = 0" for k in want)).first())
+    if extra or lacking:
+        raise ValueError(f"files differ in their keys: {sorted(extra) or lacking}")
+    return files.schema(CLEAN_JSON_SCHEMA).json(path).select(*want)
