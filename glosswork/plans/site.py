@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from glosswork.functions.text import category_from_file, url_gloss
 from glosswork.operators import graph as G
 from glosswork.operators import pages as P
-from glosswork.session import materialize
+from glosswork.operators.labels import dense_index, file_label
+from glosswork.operators.records import repair_grammar
+from glosswork.plans import records
+from glosswork.session import materialize, scratch_path
 from glosswork.sources.tables import site_pages
+from glosswork.sources.writers import write_csv
 
 
 def page_anchors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,19 +99,67 @@ def category_page_chains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sign_site_crawl(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                    groups: int = 1) -> DataFrame:
+                    groups: int | None = None) -> DataFrame:
     """Whole crawl: one sign record per index page, category and sign link.
 
-    With ``out_dir`` the records are also written as one JSON-lines backup
-    per category, resumable by category (see ``write_backups``).
+    With ``out_dir`` the records are also written as one JSON-lines backup per
+    category (see ``write_backups``), one at a time or in ``groups`` batches.
+    The walk is kept in ``out_dir/_crawl``, so a run that stopped while writing
+    goes on after the last finished file and does not walk again.
     """
-    records = G.sign_site_crawl(site_pages(spark, base_dir))
-    if out_dir is not None:
-        records = materialize(records, "crawl")
-        G.write_backups(records, out_dir, groups)
-    return records
+    if out_dir is None:
+        return G.sign_site_crawl(site_pages(spark, base_dir))
+    signs = G.resume_crawl(site_pages(spark, base_dir), f"{out_dir}/_crawl").drop("finished_before")
+    G.write_backups(signs, out_dir, groups)
+    return signs
 
 
 def category_backup_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """File name and line count of each per-category backup of the crawl."""
-    return G.category_backup_files(G.sign_site_crawl(site_pages(spark, base_dir)))
+    return G.crawled_lines_per_file(site_pages(spark, base_dir))
+
+
+def crawl_resume_check(spark: SparkSession, base_dir: str, k: int | None = None) -> DataFrame:
+    """Stop a crawl after ``k`` categories (default: half), resume it, and compare with one whole crawl.
+
+    Returns the stored records with the run, 1 or 2, that stored them. Fails if
+    they differ from those of the uninterrupted crawl.
+    """
+    pages = site_pages(spark, base_dir)
+    if k is None:
+        k = G.crawl_categories(pages).count() // 2
+    store = scratch_path(spark, f"glosswork-resumed-{uuid.uuid4().hex}")
+    G.resume_crawl(pages, store, stop_after=k)
+    both = G.resume_crawl(pages, store)
+    whole = materialize(G.sign_site_crawl(pages), "crawl")
+    stored = both.drop("finished_before")
+    if not (stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty()):
+        raise ValueError("the resumed crawl differs from an uninterrupted one")
+    return both.select(*stored.columns, F.when(F.col("finished_before") < k, 1).otherwise(2).alias("run"))
+
+
+def dataset_refresh_job(spark: SparkSession, base_dir: str, existing: DataFrame | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Crawl the site again and extend the labelled manifest by the videos it lacks.
+
+    ``existing`` is the manifest to extend, by default that of the backup lines.
+    Crawled signs with no video or several are set aside. New entries are
+    numbered on from the existing ones. With ``out_dir`` the manifest is written
+    as CSV and the signs with several videos as a table.
+    """
+    columns = ("path", "gloss", "grammar_categorie", "categorie", "video")
+    old = materialize((records.video_manifest(spark, base_dir) if existing is None else existing).select(*columns), "old")
+    crawled = materialize(G.sign_site_crawl(site_pages(spark, base_dir)), "crawl")
+    single = crawled.where(F.size("videos") == 1).withColumn("video", F.col("videos")[0])
+    new = dense_index(single.join(old.select("video"), "video", "left_anti"), ["index_url", "categorie", "href"], "_i")
+    added = new.select(
+        F.concat(F.lit(records.VIDEOS_DIR), file_label(F.col("_i") + old.count())).alias("path"),
+        url_gloss(F.col("href")).alias("gloss"), repair_grammar(F.col("grammar_categorie")).alias("grammar_categorie"),
+        category_from_file(F.regexp_replace("categorie", " ", "-")).alias("categorie"), "video",
+        F.lit(True).alias("is_new"))
+    extended = old.withColumn("is_new", F.lit(False)).unionByName(added)
+    if out_dir is not None:
+        crawled.where(F.size("videos") > 1).write.mode("overwrite").parquet(f"{out_dir}/several_videos")
+        write_csv(extended.select("path", "gloss", "grammar_categorie", "categorie"), f"{out_dir}/manifest",
+                  {"grammar_categorie": "grammar-categorie"})
+    return extended
