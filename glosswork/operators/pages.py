@@ -46,12 +46,14 @@ def index_pages(pages: DataFrame) -> DataFrame:
     return latest_good_fetch(pages.where(F.col("url").endswith(INDEX_SUFFIX)))
 
 
-def category_pages(pages: DataFrame) -> DataFrame:
-    return latest_good_fetch(pages.where(F.col("url").contains(CATEGORY_MARK)))
+def latest_links(pages: DataFrame, links: Column) -> DataFrame:
+    """Latest successful fetch per URL with its ``links`` as ``raw``.
 
-
-def sign_pages(pages: DataFrame) -> DataFrame:
-    return latest_good_fetch(pages.where(F.col("url").contains(SIGN_MARK)))
+    Links are taken from each fetch before the latest one is chosen, so the
+    shuffle moves short lists instead of page bodies.
+    """
+    fetches = good_fetches(pages).select("page_id", "url", "fetched_at", links.alias("raw"))
+    return latest_by_url(fetches).drop("fetched_at")
 
 
 def page_anchors(pages: DataFrame) -> DataFrame:
@@ -77,9 +79,8 @@ def category_candidates(pages: DataFrame) -> DataFrame:
     Candidates are the ``<a>`` direct children of the ``<li>`` children of
     the ``categories`` list; gloss is the text folded to ASCII, lower-cased.
     """
-    idx = index_pages(pages).select(
-        "page_id", "url",
-        region_anchors(F.col("html"), (CATEGORY_LIST_ID,), list_children=True).alias("raw"))
+    idx = latest_links(pages.where(F.col("url").endswith(INDEX_SUFFIX)),
+                       region_anchors(F.col("html"), (CATEGORY_LIST_ID,), list_children=True))
     links = F.transform(
         F.col("raw"),
         lambda a: F.struct(a["pos"].alias("pos"), a["href"].alias("href"),
@@ -109,8 +110,8 @@ def category_page_links(pages: DataFrame) -> DataFrame:
 
     Each element is ``struct(pos, href, text, gloss, grammar_categorie)``.
     """
-    cat = category_pages(pages).select(
-        "page_id", "url", region_anchors(F.col("html"), (SIGN_LIST_ID,)).alias("raw"))
+    cat = latest_links(pages.where(F.col("url").contains(CATEGORY_MARK)),
+                       region_anchors(F.col("html"), (SIGN_LIST_ID,)))
     links = F.transform(
         F.col("raw"),
         lambda a: F.struct(a["pos"].alias("pos"), a["href"].alias("href"), a["text"].alias("text"),
