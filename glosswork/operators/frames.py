@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 TARGET_FPS = 16.0
 FPS_TOLERANCE = 0.01
 BLOCK = 4096          # positions of a video that one task handles together
+WINDOW_BLOCK = 256    # frames whose windows are cut from one list in memory
 
 VIDEO_ATTRS = ("fps", "height", "width", "channels")
 
@@ -31,11 +32,13 @@ def join_per_video(rows: DataFrame, per_video: DataFrame, how: str = "inner", bl
     The video's row is repeated for each block of positions that its frames
     fill, so a long video is joined in as many tasks as it has blocks. The
     rows keep their block number as ``_blk`` and stay together by it, so a
-    later grouping by position needs no second shuffle.
+    later grouping by position needs no second shuffle. The join always
+    shuffles by block: a broadcast would leave that grouping to the few tasks
+    of the smaller side.
     """
     placed = rows.withColumn("_blk", block_of("idx", block))
     filled = placed.select("video_id", "_blk").distinct().join(per_video, "video_id")
-    return placed.join(filled, ["video_id", "_blk"], how)
+    return placed.join(filled.hint("shuffle_hash"), ["video_id", "_blk"], how)
 
 
 def frame_size(h: Column, w: Column, c: Column) -> Column:
@@ -50,8 +53,9 @@ def valid_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
     position whose copies differ is dropped.
     """
     j = join_per_video(frames, videos.select("video_id", *VIDEO_ATTRS))
+    # As a difference, the length is no join key; frames stay dealt by block.
     ok = j.where(F.col("feat").isNotNull()
-                 & (F.size("feat") == frame_size(F.col("height"), F.col("width"), F.col("channels"))))
+                 & (F.size("feat") - frame_size(F.col("height"), F.col("width"), F.col("channels")) == 0))
     per_pos = ok.groupBy("video_id", "_blk", "idx", *VIDEO_ATTRS).agg(
         F.min("feat").alias("feat"), F.max("feat").alias("_other"))
     return per_pos.where(F.col("feat") == F.col("_other")).drop("_other", "_blk")
@@ -71,16 +75,19 @@ def frame_quarantine(frames: DataFrame, videos: DataFrame) -> DataFrame:
 def frame_validation(frames: DataFrame, videos: DataFrame) -> DataFrame:
     """Per-video integrity report of the stored frames."""
     v = videos.select("video_id", "height", "width", "channels", "n_frames")
-    j = join_per_video(frames, v.select("video_id", "height", "width", "channels"), "left")
+    # Only each frame's length and maximum are joined, not its contents.
+    measured = frames.select("video_id", "idx", F.when(F.col("feat").isNotNull(), F.size("feat")).alias("_size"),
+                             F.array_max("feat").alias("_max"))
+    j = join_per_video(measured, v.select("video_id", "height", "width", "channels"), "left")
     expected = frame_size(F.col("height"), F.col("width"), F.col("channels"))
-    bad = F.col("height").isNull() | (F.col("feat").isNotNull() & (F.size("feat") != expected))
+    bad = F.col("height").isNull() | (F.col("_size").isNotNull() & (F.col("_size") != expected))
     stats = j.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("idx").alias("n_positions"),
         (F.max("idx") - F.min("idx") + 1).alias("_span"),
-        F.count_if(F.col("feat").isNull()).alias("n_null"),
+        F.count_if(F.col("_size").isNull()).alias("n_null"),
         F.count_if(bad).alias("n_bad_length"),
-        F.max(F.array_max("feat")).alias("max_value"))
+        F.max("_max").alias("max_value"))
     out = stats.join(v.select("video_id", "n_frames", F.lit(True).alias("_cat")), "video_id", "full")
     zero = F.lit(0).cast("bigint")
     n_pos = F.coalesce("n_positions", zero)
@@ -191,32 +198,35 @@ def preprocess(feat: Column, height: Column, width: Column, channels: Column,
                crop: int = 4, mean=(0.5, 0.5, 0.5), std=(1.0, 1.0, 1.0)) -> Column:
     """Reorder to RGB, scale conditionally, crop the centre, normalise.
 
-    One ``transform`` over the output values reads each value straight from
-    the stored frame: output value i of channel q (R, G, B) at crop row r and
-    column c is stored value ((r + off) * w + c + off) * 3 + 2 - q, divided by
-    255 when the frame's maximum exceeds 1, then ``(x - mean[q]) / std[q]``.
-    Chaining the steps as nested array functions would instead rebuild each
-    inner array once per element of the outer one. A grey frame reads its
-    single plane for all three channels.
+    Each row of the crop is read straight from the stored frame: its values of one
+    channel lie ``channels`` places apart, the last channel stored being R.
+    They are divided by 255 when the frame's maximum exceeds 1, then
+    ``(x - mean[q]) / std[q]``. Chaining the steps as nested array functions would
+    instead rebuild each inner array once per element of the outer one. A grey
+    frame reads its single plane for all three channels.
     """
-    cc = crop * crop
-    means = F.array(*[F.lit(float(m)) for m in mean])
-    stds = F.array(*[F.lit(float(s)) for s in std])
-    plane = F.sequence(F.lit(0), F.lit(3 * cc - 1))
+    top = F.floor((height - crop) / 2).cast("int")
+    left = F.floor((width - crop) / 2).cast("int")
 
-    def values(scaled: bool) -> Column:
-        def value(i: Column) -> Column:
-            q, rc = _crop_source(i, height, width, crop)
-            src = F.when(channels == 3, rc * 3 + (2 - q)).when(channels == 1, rc).otherwise(
-                F.raise_error(F.lit("frames must have one or three channels")))
-            x = F.element_at(feat, src + 1)
+    def plane(q: int, scaled: bool) -> Column:
+        def value(at: Column) -> Column:
+            x = F.element_at(feat, at)
             x = (x / 255).cast("float") if scaled else x
-            return ((x - F.get(means, q)) / F.get(stds, q)).cast("float")
+            return ((x - float(mean[q])) / float(std[q])).cast("float")
 
-        return F.transform(plane, value)
+        def row(r: Column) -> Column:
+            first = ((r + top) * width + left) * channels + F.when(channels == 3, 3 - q).otherwise(1)
+            return F.transform(F.sequence(first, first + channels * (crop - 1), channels), value)
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(crop - 1)), row))
+
+    def values(scaled: bool) -> Column:
+        return F.concat(*(plane(q, scaled) for q in range(3)))
 
+    known = (channels == 1) | (channels == 3)
     # The maximum is taken once per frame, outside the loop over its values.
-    return F.when(F.array_max(feat) > 1, values(True)).otherwise(values(False))
+    return (F.when(~known, F.raise_error(F.lit("frames must have one or three channels")))
+            .when(F.array_max(feat) > 1, values(True)).otherwise(values(False)))
 
 
 # ---------------------------------------------------------------------------
@@ -298,7 +308,7 @@ def window_counts(resampled: DataFrame, n: int = 16, stride: int = 1) -> DataFra
                     (F.col("n_frames") < n).alias("padded"))
 
 
-def window_slots(resampled: DataFrame, n: int = 16, block: int = BLOCK) -> DataFrame:
+def window_slots(resampled: DataFrame, n: int = 16, block: int = WINDOW_BLOCK) -> DataFrame:
     """Place every frame in the blocks whose windows hold it.
 
     Adds the frame's rank ``_r`` in its video, the video's number of frames
@@ -306,33 +316,39 @@ def window_slots(resampled: DataFrame, n: int = 16, block: int = BLOCK) -> DataF
     b * block and up, so only the first ``n - 1`` frames of a block also go to
     the block before (or to several, if blocks are shorter than windows).
     """
-    ranked = block_rank(resampled, "video_id", "idx", "_r", block, total="_t")
+    ranked = block_rank(resampled, "video_id", "idx", "_r", total="_t")
     first = F.greatest(F.lit(0), block_of(F.col("_r") - (n - 1), block))
     return ranked.withColumn("_b", F.explode(F.sequence(first, block_of("_r", block))))
 
 
 def cut_windows(slots: DataFrame, payload: str, n: int = 16, stride: int = 1,
-                block: int = BLOCK, out: str = "frames") -> DataFrame:
+                block: int = WINDOW_BLOCK, out: str = "frames") -> DataFrame:
     """Windows of the placed frames, built inside each block; keeps the block ``_b``.
 
     A window is the frame it begins at and the ``n - 1`` after it. The last
     window is moved back to end at the last frame, and the last frame of a
-    short video fills up its only window.
+    short video fills up its only window. Each block's frames are put in order
+    once, and its windows are slices of that list.
     """
-    ahead = Window.partitionBy("video_id", "_b").orderBy("_r").rowsBetween(0, n - 1)
+    frames = F.sort_array(F.collect_list(F.struct("_r", F.col(payload).alias("_p"))))
+    held = slots.groupBy("video_id", "_b").agg(frames.alias("_held"), F.max("_t").alias("_t"))
+    low = F.col("_b") * block
     last_start = F.greatest(F.col("_t"), F.lit(n)) - n
-    begins = ((block_of("_r", block) == F.col("_b")) & (F.col("_r") <= last_start)
-              & ((F.col("_r") % stride == 0) | (F.col("_r") == last_start)))
-    held = F.col("_held")
-    full = F.when(F.size(held) < n, F.concat(held, F.array_repeat(F.element_at(held, -1), n - F.size(held))))
-    return (slots.withColumn("_held", F.collect_list(payload).over(ahead)).where(begins)
+    high = F.least(low + block - 1, last_start)
+    list_ = F.col("_held._p")
+    missing = F.greatest(n - F.size("_held"), F.lit(0))
+    begins = F.filter(F.sequence(low, high), lambda r: (r % stride == 0) | (r == last_start))
+    return (held.where(low <= last_start)
+            .select("video_id", "_b", F.concat(list_, F.array_repeat(F.element_at(list_, -1), missing)).alias("_list"),
+                    begins.alias("_begins"))
+            .select("video_id", "_b", "_list", F.explode("_begins").alias("_r"))
             .select("video_id", "_b", F.ceil(F.col("_r") / stride).cast("int").alias("clip"),
                     F.col("_r").cast("int").alias("t_beg"), (F.col("_r") + n / 2).cast("double").alias("t_mid"),
-                    full.otherwise(held).alias(out)))
+                    F.slice("_list", (F.col("_r") - low + 1).cast("int"), n).alias(out)))
 
 
 def sliding_windows(resampled: DataFrame, payload: str = "idx", n: int = 16, stride: int = 1,
-                    block: int = BLOCK, out: str = "frames") -> DataFrame:
+                    block: int = WINDOW_BLOCK, out: str = "frames") -> DataFrame:
     """One row per (video_id, clip): start, mid-point and the clip's payloads."""
     return cut_windows(window_slots(resampled, n, block), payload, n, stride, block, out).drop("_b")
 

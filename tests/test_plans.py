@@ -34,3 +34,24 @@ def test_manifest_numbering_keeps_rows_spread(spark, data_root):
     plan = executed(records.video_manifest(spark, os.path.join(data_root, "sf0.001")))
     # The only single-partition step is the per-partition offset table.
     assert plan.count("SinglePartition") <= 1
+
+
+def test_frame_contents_are_shuffled_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = frames.frame_preprocess(spark, folder)
+        found = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The branch that scans the contents has one exchange; the others only hold video attributes.
+    scan = next(i for i, line in enumerate(found) if "FileScan" in line and "feat" in line)
+    depth = found[scan].index("FileScan")
+    above = 0
+    for line in reversed(found[:scan]):
+        start = len(line) - len(line.lstrip(" :+-*()0123456789"))
+        if start < depth:
+            depth = start
+            above += line[start:].startswith("Exchange")
+    assert above == 1
