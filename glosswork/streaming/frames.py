@@ -11,7 +11,8 @@ let a stopped run resume without losing or repeating frames.
 
 Cost: a video's windows are rebuilt from all its frames each time a batch
 touches it, so a recording that arrives over many batches is re-windowed
-that many times; only touched videos are read (semi-join on video_id).
+that many times. Frames are stored in buckets by video, and a batch reads only
+the buckets of the videos it touches.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glosswork.operators import frames as W
+from glosswork.sources.writers import spread_by
 
 FRAME_SCHEMA = "video_id bigint, idx int, feat array<float>"
+#: Folders that each batch's frames are stored in; fixed for the life of a state folder.
+BUCKETS = 256
+STORED_SCHEMA = FRAME_SCHEMA + ", bucket int"
 
 
 def frame_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
@@ -47,12 +52,16 @@ def _write_batch(out_dir: str, videos: DataFrame, n: int, stride: int):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(os.path.join(frames_dir, f"batch={batch_id}"))
-        touched = batch.select("video_id").distinct()
+        stored = os.path.join(frames_dir, f"batch={batch_id}")
+        placed = batch.withColumn("bucket", F.pmod(F.xxhash64("video_id"), F.lit(BUCKETS)).cast("int"))
+        spread_by(placed, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(stored)
+        new = spark.read.schema(STORED_SCHEMA).parquet(stored)
+        touched = new.select("video_id").distinct()
+        buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
         # All frames so far of the touched videos; later batches are ignored
         # so that a replayed batch rewrites exactly what it wrote before.
-        so_far = (spark.read.schema(FRAME_SCHEMA + ", batch bigint").parquet(frames_dir)
-                  .where(F.col("batch") <= batch_id).drop("batch")
+        so_far = (spark.read.schema(STORED_SCHEMA + ", batch bigint").parquet(frames_dir)
+                  .where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch", "bucket")
                   .join(touched, "video_id", "left_semi"))
         # A touched video without windows leaves a row without a clip, which
         # takes the place of windows written before.
