@@ -25,6 +25,17 @@ _LUHN = (f"aggregate(split(reverse({_DIGITS}), ''), named_struct('s', 0, 'k', 0)
 # The account number with its first four characters last, letters as 10 to 35, leaves 1 when divided by 97.
 _MOD97 = ("aggregate(split(concat(substr(replace(m, ' ', ''), 5), substr(replace(m, ' ', ''), 1, 4)), ''), 0, (a, c) -> "
           "IF(c BETWEEN '0' AND '9', (a * 10 + ascii(c) - 48) % 97, (a * 100 + ascii(c) - 55) % 97), a -> a = 1)")
+# Characters of an account number by country, with the countries that use such numbers outside the official registry.
+_IBAN_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+# The size is fixed by the country, so words and numbers after the account are never taken for a part of it.
+_IBAN = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in _IBAN_SIZES.items())
 
 
 @dataclass(frozen=True)
@@ -55,7 +66,7 @@ BASE_KINDS = (
 )
 
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", _MOD97, "[A-Z]{2}[0-9]{2}"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", _MOD97, "[A-Z]{2}[0-9]{2}"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "m NOT RLIKE '^(?:000|666|9)|-00-|0000$'",
          "[0-9]-[0-9]{2}-[0-9]", 0.6),
     Kind("phone_local", r"(?<![0-9+().-])(?:\([0-9]{2,4}\)\x20?|0[0-9]{2,4}[\x20/-])[0-9]{3,4}[\x20-]?[0-9]{3,4}(?![0-9-])",

@@ -118,6 +118,19 @@ def test_personal_data_matches_plain_patterns(personal):
     assert [s.kind for s in found[5]] == ["phone_local"] and [s.kind for s in found[6]] == ["national_id"]
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # Made up for the test; the numbers only pass their checksum.
+    accounts = ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"]
+    after = ["", " Please pay", " BIC COBADEFF", " 2024", " 7 days", " A", ", then", " GB82WEST12345698765432"]
+    texts = [f"to {a}{b}" for a in accounts for b in after]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "iban"] for r in pii.personal_data(table).collect()}
+    for i, t in enumerate(texts):
+        account = accounts[i // len(after)]
+        assert found[i][0] == (3, 3 + len(account)), t
+        assert len(found[i]) == 1 + t.endswith(after[-1]) * (len(t) > 3 + len(account)), t
+
+
 def test_redaction_covers_all_spans(personal, odd_docs, no_docs):
     found = {r.doc_id: r.text for r in pii.redact(personal).collect()}
     assert found[3] == "call [PHONE] or [PHONE] +12" and found[11] is None and found[12] == ""
