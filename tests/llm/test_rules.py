@@ -154,6 +154,17 @@ def test_articles_lose_their_frame():
     assert extract.page_blocks(None) == extract.page_blocks("<script>x") == ([], [], [])
 
 
+def test_layout_classes_drop_no_article():
+    article = '<article class="post has-comments"><p>One</p><div class="share">x</div></article>'
+    for page in ('<html class="cookie"><body class="right-sidebar">{}</body></html>', '<main id="widget">{}</main>',
+                 '<div class="has-sidebar"><div class="ad">buy</div><div class="no-header">{}</div><div class="ad">buy</div></div>',
+                 '<span class="social">{}</span>'):
+        main, loose, frame = extract.page_blocks(page.format(article))
+        assert main == ["One"] and loose == [] and sorted(frame) == ["buy"] * page.count("buy") + ["x"]
+    assert extract.page_blocks('<body class="right-sidebar"><p>One</p></body>') == ([], ["One"], [])
+    assert extract.page_blocks('<div class="ad">a<script>"<article>"</script></div><p>One</p>')[:2] == ([], ["One"])
+
+
 def test_unmarked_pages_lose_what_their_host_repeats(spark):
     notice = "this site uses small files to remember what you read here"
     body = "only page {0} tells how man {1} went home {0} times and {1} more"
