@@ -177,3 +177,14 @@ def test_unmarked_pages_lose_what_their_host_repeats(spark):
     assert found[3] == (2, body.format(2, 14) + "\n\n2 tail")
     assert dict(found)[9] == body.format(9, 63) + "\n\n" + notice + " 9 tail"
     assert dict(found)[10] == "" and dict(found)[11].startswith("One & two\n\nFirst")
+
+
+@pytest.mark.parametrize("url", ["http://h.com/{}", None])
+def test_repeats_span_short_blocks(spark, url):
+    menu = "<ul>" + "".join(f"<li>{w}</li>" for w in "Home News Sport Culture Travel Science".split()) + "</ul>"
+    html = menu + "<p>Subscribe to our newsletter</p><p>{}</p>"
+    body = "page {0} alone tells what man {0} saw"
+    rows = [(i, url and url.format(i), html.format(body.format(i))) for i in range(3)]
+    found = extract.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    # All texts begin with "page", which must not go with the menu.
+    assert {r.page_id: r.text for r in found} == {i: body.format(i) for i in range(3)}
