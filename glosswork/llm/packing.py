@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glosswork.llm.minhash import grouped
 from glosswork.llm.mixing import n_words
 
 CAPACITY = 2048
@@ -73,15 +74,14 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sou
     word in the sequence). A document longer than a sequence fills whole ones,
     and its rest is packed like a short document.
 
-    Texts that are equal but for capitals and white space are one group of
-    duplicates. Null sources conflict with nothing. A null or empty text has
+    Texts with most of their wording in common are one group of duplicates, also
+    over other texts between them. Null sources conflict with nothing. A null or empty text has
     size 0 and is placed too. Repeated rows are placed apart. Columns other
     than those named are not looked at.
     """
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+", " ")
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(key, text).alias("row_key"),
-                       F.col(source).cast("string").alias("source"), F.xxhash64(plain).alias("group"),
-                       n_words(text).alias("words"))
+    rows = grouped(docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(key, text).alias("row_key"),
+                               F.col(source).cast("string").alias("source"), n_words(text).alias("words"),
+                               F.col(text).alias("text")))
     shards = math.ceil((docs.count() + 1) / shard_rows)
     # Copies under other ids have other keys, so a large group of copies spreads over all shards.
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64(F.lit("shard"), "row_key"), F.lit(shards)).cast("int"))

@@ -108,6 +108,16 @@ def test_packing_places_every_word_once(docs, odd_docs, no_docs):
     assert packing.pack_documents(odd_docs).count() == 7 and packing.pack_documents(no_docs).count() == 0
 
 
+def test_near_copies_from_different_sources_lie_apart(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abdeilnorstuéü", k=6)) for _ in range(400)]
+    near = [w if i % 40 else "other" for i, w in enumerate(words)]
+    texts = [" ".join(words), " ".join(near), " ".join(words).upper(), " ".join(reversed(words))]
+    table = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    bins = {r.doc_id: r.bin for r in packing.pack_documents(table).collect()}
+    assert len({bins[0], bins[1], bins[2]}) == 3 and bins[3] in (bins[0], bins[1], bins[2])
+
+
 @pytest.fixture(scope="module")
 def labelled():
     """Made-up texts for the test; the toxic ones hold forms of two invented insults."""
