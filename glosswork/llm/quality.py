@@ -8,6 +8,7 @@ second pass over the texts.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,7 @@ _CONTINUED = bytes(range(0x80, 0xC0))
 _CAPITALS = bytes(range(65, 91))
 _NOT_CAPITALS = bytes(set(range(256)) - set(_CAPITALS))
 _NOT_LETTERS = bytes(set(range(256)) - set(_CAPITALS) - set(range(97, 123)))
+_ASCII = bytes(range(128))
 _MARKS = tuple(m * 2 for m in (b"!", b"?", b"#", b"*", b"$", b"%", b"&"))
 
 
@@ -57,6 +59,16 @@ POLICIES = {
 }
 
 
+def letters(text: bytes) -> tuple[int, int]:
+    """Number of capitals and of letters in a UTF-8 text, in all scripts."""
+    capitals, all_ = len(text.translate(None, _NOT_CAPITALS)), len(text.translate(None, _NOT_LETTERS))
+    for c, n in Counter(text.translate(None, _ASCII).decode("utf-8", "ignore")).items():
+        if c.isalpha():
+            all_ += n
+            capitals += n * c.isupper()
+    return capitals, all_
+
+
 def measure(texts: list[bytes | None]) -> np.ndarray:
     """One row of ``MEASURES`` for each text."""
     out = np.zeros((len(texts), len(MEASURES)), np.int64)
@@ -82,8 +94,7 @@ def measure(texts: list[bytes | None]) -> np.ndarray:
             lines = [x for x in t.split(b"\n") if x.strip()]
             out[lo + i] = (b - a, len(b"".join(words).translate(None, _CONTINUED)),
                            len(t.translate(None, _NOT_SYMBOLS)), len(lines) - len(set(lines)), repeated[b] - repeated[a],
-                           len(t.translate(None, _NOT_CAPITALS)), len(t.translate(None, _NOT_LETTERS)),
-                           sum(w.endswith(_MARKS) for w in words), words.count(b"|"))
+                           *letters(t), sum(w.endswith(_MARKS) for w in words), words.count(b"|"))
     return out
 
 

@@ -60,6 +60,19 @@ def test_measures_match_plain_counts(docs, odd_docs, no_docs):
     assert quality.quality_ledger(no_docs).count() == 0
 
 
+def test_capitals_count_in_every_script(spark):
+    # Invented sentences.
+    clean = ["Вчера в городе открыли новую школу номер {} рядом с NATO", "Χθες άνοιξε στην πόλη ένα νέο σχολείο {} κοντά στο NATO",
+             "昨天 城里 开了 一所 新 学校 {} 靠近 NATO"]
+    texts = [" ".join(c.format(i) if i == 0 else c.format(i).replace("NATO", "") for i in range(12)) for c in clean]
+    texts += [texts[0].upper(), texts[1].upper()]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bit = 1 << [r.name for r in quality.RULES].index("mostly_capitals")
+    found = {r.doc_id: r for r in quality.quality_ledger(table).collect()}
+    assert [found[i].failed & bit > 0 for i in range(5)] == [False, False, False, True, True]
+    assert all(found[i].n_letters == sum(map(str.isalpha, t)) for i, t in enumerate(texts))
+
+
 def test_ledger_bits_and_ablation(docs):
     ledger = quality.quality_ledger(docs)
     want = Counter()
