@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glosswork.llm import extract, mixing, packing, pii, quality, repeats, simhash, toxicity, url_rules
+from glosswork.llm import (extract, mixing, packing, pii, quality, repeats, simhash, toxicity, url_rules, whitening,
+                           window_packing)
 from glosswork.sources.tables import read_table
 
 #: Site rules of the crawl; a rule covers subdomains and every path below it.
@@ -86,3 +87,30 @@ def toxicity_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.toxicity_scores(docs, net)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          toxicity.is_toxic(F.col("score")).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of each embedding, a row for each.
+
+    Embeddings are first rounded to 64ths and moved by a million, as whole
+    numbers, so sums are exact. ``deviation`` is the exact squared distance from the
+    mean, times n squared; null if it exceeds 64 bits.
+    """
+    rows = read_table(spark, tables_dir, "embeddings")
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    rows = rows.where(whitening.usable("embedding")).select("vec_id", whole.alias("x"))
+    model = whitening.fit(rows, "x")
+    found = whitening.whiten(rows, model, "x")
+    n, sums, explained, error = (model.n, model.sums, model.explained, model.identity_error) if model else (0, [], [], 0.0)
+    apart = F.zip_with("x", F.lit(sums).cast("array<long>"), lambda x, s: x * n - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    each = F.arrays_zip("whitened", F.lit(explained).cast("array<double>").alias("explained"))
+    return (found.select("vec_id", F.lit(n).cast("long").alias("n"), deviation.alias("deviation"), F.posexplode(each))
+            .select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained",
+                    F.lit(error).alias("identity_error")))
+
+
+def token_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of 4,096 tokens: where each piece of each document goes, and a checksum of its ids."""
+    pieces = window_packing.pack_windows(read_table(spark, tables_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
