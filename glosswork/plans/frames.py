@@ -1,4 +1,8 @@
-"""Jobs over decoded videos (``sign_videos``) and their frames (``clip_frames``)."""
+"""Jobs over decoded videos and their frames.
+
+Most read ``sign_videos`` and ``clip_frames``, whose frames have one size. Those that
+resize read ``source_videos`` and ``source_frames``, in the sizes they were recorded in.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,12 @@ from pyspark.sql import functions as F
 from glosswork.operators import frames as W
 from glosswork.operators import records as R
 from glosswork.operators import scoring as S
+from glosswork.operators import templates as T
+from glosswork.operators.resizing import resize
 from glosswork.session import materialize
-from glosswork.sources.tables import clip_frames, sign_records, sign_videos
+from glosswork.sources.tables import clip_frames, sign_records, sign_videos, source_frames, source_videos
 
+SIZE = 6
 CROP = 4
 WINDOW = 16
 STRIDE = 1
@@ -129,7 +136,11 @@ def clip_windows(frames: DataFrame, videos: DataFrame, per_video: DataFrame | No
     contents join the plan at the end. Columns of ``per_video`` (one row per
     ``video_id``) are added to each of the video's windows.
     """
-    prepared = materialize(preprocessed_frames(W.valid_frames(frames, videos)), "prepared")
+    return windows_of(materialize(preprocessed_frames(W.valid_frames(frames, videos)), "prepared"), per_video)
+
+
+def windows_of(prepared: DataFrame, per_video: DataFrame | None = None) -> DataFrame:
+    """Windows of stored, preprocessed frames; see :func:`clip_windows`."""
     plan = materialize(W.resample_plan(prepared.select("video_id", "idx", "fps")), "resampled")
     slots = W.window_slots(plan, WINDOW)
     contents = prepared.select("video_id", F.col("idx").alias("src_idx"), "feat")
@@ -140,6 +151,12 @@ def clip_windows(frames: DataFrame, videos: DataFrame, per_video: DataFrame | No
     return windows.drop("_b")
 
 
+def frame_resize(spark: SparkSession, base_dir: str, size: int = SIZE) -> DataFrame:
+    """Frames of videos of any size, brought to ``size`` x ``size`` and scaled to 0..1."""
+    valid = W.valid_frames(source_frames(spark, base_dir), source_videos(spark, base_dir))
+    return resize(valid, size).select("video_id", "idx", "feat")
+
+
 def clip_windows_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole video job: validate, resample, preprocess and cut 16-frame windows.
 
@@ -189,6 +206,12 @@ def sign_timeline(spark: SparkSession, base_dir: str, make_model: Callable[[], C
         "video_id", "first_clip", "last_clip", "t_from", "t_to", "class_id", "peak")
 
 
+def glosses_by_url(lines: DataFrame) -> DataFrame:
+    """``(url, glosses)``: the distinct glosses that clean records give each media URL, sorted."""
+    return (R.with_gloss(R.clean_records(lines)).where((F.col("gloss") != "") & F.col("video").isNotNull())
+            .groupBy(F.col("video").alias("url")).agg(F.sort_array(F.collect_set("gloss")).alias("glosses")))
+
+
 def labelled_clips_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training clips: every window of preprocessed frames with the glosses of its video.
 
@@ -197,8 +220,7 @@ def labelled_clips_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     labelled windows, the bad record lines and the unusable frames are written.
     """
     frames, videos, lines = clip_frames(spark, base_dir), sign_videos(spark, base_dir), sign_records(spark, base_dir)
-    named = (R.with_gloss(R.clean_records(lines)).where((F.col("gloss") != "") & F.col("video").isNotNull())
-             .groupBy(F.col("video").alias("url")).agg(F.sort_array(F.collect_set("gloss")).alias("glosses")))
+    named = glosses_by_url(lines)
     windows = clip_windows(frames, videos, videos.select("video_id", "url").join(named, "url").drop("url"))
     labelled = windows.select("video_id", "clip", "t_beg", "t_mid",
                               F.coalesce("glosses", F.array().cast("array<string>")).alias("glosses"), "frames")
@@ -215,3 +237,31 @@ def dataset_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     videos = sign_videos(spark, base_dir)
     usable = W.valid_frames(clip_frames(spark, base_dir), videos).select("video_id").distinct()
     return R.dataset_coverage(sign_records(spark, base_dir), videos, usable)
+
+
+def gloss_recognition_job(spark: SparkSession, base_dir: str, make_model: Callable[[], Callable] | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Learn each recorded sign from its videos, and name the sign in the videos without a record.
+
+    Videos are brought to one size first. Those whose media URL has a gloss in the
+    backup lines teach its template, the mean vector of all their windows. Each
+    window of the other videos gets the nearest template, its distance and its
+    glosses. ``make_model`` builds the caller's model from windows to vectors (see
+    ``window_vectors``). With ``out_dir`` the templates are written as a table.
+    """
+    videos = source_videos(spark, base_dir).where("fps > 0")
+    sized = resize(W.valid_frames(source_frames(spark, base_dir), videos), SIZE)
+    cropped = W.center_crop(F.col("feat"), F.col("height"), F.col("width"), F.col("channels"), CROP)
+    prepared = materialize(sized.select("video_id", "idx", "fps", "channels", cropped.alias("feat")).select(
+        "video_id", "idx", "fps", W.channel_normalize(F.col("feat"), F.col("channels"), F.lit(CROP * CROP)).alias("feat")), "prepared")
+    named = materialize(glosses_by_url(sign_records(spark, base_dir)), "glosses")
+    per_video = videos.select("video_id", "url").join(named.select("url", F.lit(True).alias("labelled")), "url", "left")
+    vectors = materialize(T.window_vectors(windows_of(prepared, per_video), make_model), "vectors")
+    templates = T.learn_templates(vectors.where("labelled")).join(named, "url")
+    if out_dir is not None:
+        templates.write.mode("overwrite").parquet(f"{out_dir}/templates")
+        templates = spark.read.parquet(f"{out_dir}/templates")
+    found = T.nearest_template(vectors.where("labelled IS NULL"), templates.select("url", "template"))
+    return (found.join(named.withColumnRenamed("url", "sign_url"), "sign_url", "left")
+            .select("video_id", "clip", "t_mid", "sign_url", "distance",
+                    F.coalesce("glosses", F.array().cast("array<string>")).alias("glosses")))

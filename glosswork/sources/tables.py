@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("site_pages", "sign_records", "lexicon_pages", "suggest_terms",
-          "sign_videos", "clip_frames")
+          "sign_videos", "clip_frames", "source_videos", "source_frames")
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -46,3 +46,11 @@ def sign_videos(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clip_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "clip_frames")
+
+
+def source_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "source_videos")
+
+
+def source_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "source_frames")
