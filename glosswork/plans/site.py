@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glosswork.functions.text import category_from_file, url_gloss
+from glosswork.operators import chains as C
 from glosswork.operators import graph as G
 from glosswork.operators import pages as P
 from glosswork.operators.labels import dense_index, file_label
@@ -95,7 +96,22 @@ def reachable_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_page_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per category, the chain of pages reached through next-page links."""
-    return G.category_page_chains(site_pages(spark, base_dir))
+    return C.category_page_chains(site_pages(spark, base_dir))
+
+
+def crawl_stop_report(spark: SparkSession, base_dir: str, r: int = 2) -> DataFrame:
+    """Break off the walk of every category after ``r`` pages, and report where each goes on.
+
+    The walk is then finished from what was stored. Fails if its pages and
+    signs differ from those of a walk without a stop, or if a page was visited again.
+    """
+    chains = materialize(C.chain_pages(site_pages(spark, base_dir)), "chain-pages")
+    stopped, whole = (scratch_path(spark, f"glosswork-{name}-{uuid.uuid4().hex}") for name in ("stopped", "whole"))
+    report = materialize(C.stop_report(C.walk_chains(chains, stopped, max_pages=r), chains), "stop-report")
+    resumed, at_once = C.walk_chains(chains, stopped), C.walk_chains(chains, whole)
+    if not (resumed.exceptAll(at_once).isEmpty() and at_once.exceptAll(resumed).isEmpty()):
+        raise ValueError("the resumed walk differs from an uninterrupted one")
+    return report
 
 
 def sign_site_crawl(spark: SparkSession, base_dir: str, out_dir: str | None = None,
