@@ -115,11 +115,11 @@ def crawl_stop_report(spark: SparkSession, base_dir: str, r: int = 2) -> DataFra
 
 
 def sign_site_crawl(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                    groups: int | None = None) -> DataFrame:
+                    groups: int = G.GROUPS) -> DataFrame:
     """Whole crawl: one sign record per index page, category and sign link.
 
     With ``out_dir`` the records are also written as one JSON-lines backup per
-    category (see ``write_backups``), one at a time or in ``groups`` batches.
+    category (see ``write_backups``), in ``groups`` passes.
     The walk is kept in ``out_dir/_crawl``, so a run that stopped while writing
     goes on after the last finished file and does not walk again.
     """

@@ -75,16 +75,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, name)
 
 
-def materialize(df, label: str = "table"):
+def materialize(df, label: str = "table", partition_by: str | None = None):
     """Write ``df`` once as parquet in the shared checkpoint folder and read it back.
 
+    With ``partition_by``, a later filter on that column reads only its own files.
+
     Used to cut lineage in iterative jobs: the result survives lost
     executors, costs a single pass (a reliable RDD checkpoint would compute
     its input twice) and keeps columnar compression.
     """
     spark = df.sparkSession
     path = scratch_path(spark, f"glosswork-{label}-{uuid.uuid4().hex}")
-    df.write.mode("error").parquet(path)
+    df.write.mode("error").parquet(path, partitionBy=partition_by)
     _WRITTEN.append(path)
     return spark.read.parquet(path)
 
