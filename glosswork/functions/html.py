@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_left
+from collections import Counter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -44,8 +46,11 @@ def anchors(html: Column) -> Column:
     """All ``<a>`` with a double-quoted href, in document order.
 
     Returns ``array<struct<pos int, href string, text string>>``; ``pos`` is
-    the 0-based rank among anchors that carry an href.
+    the 0-based rank among anchors that carry an href. What follows the last
+    end tag holds no whole anchor and is cut off first; otherwise each anchor
+    there would search the rest of the page in vain.
     """
+    html = F.regexp_extract(html, r"(?is)^.*</a\s*>", 0)
     attrs = F.regexp_extract_all(html, F.lit(ANCHOR_RE), 1)
     texts = F.regexp_extract_all(html, F.lit(ANCHOR_RE), 2)
     pairs = F.arrays_zip(attrs.alias("attrs"), texts.alias("text"))
@@ -100,37 +105,37 @@ def scan_anchors(html: str | None, ids: tuple[str, ...], list_children: bool) ->
     if html is None:
         return []
     rank = {v: k for k, v in enumerate(ids)}
-    stack: list[tuple[str, str | None]] = []
+    ends = [m.start() for m in _END_A.finditer(html)]
+    # Open elements: name, id, and the rank of the innermost element around or at it that has one.
+    stack: list[tuple[str, str | None, int | None]] = []
+    n_open: Counter[str] = Counter()
     found: list[tuple[int, int, str, str]] = []
     for m in _TAG.finditer(html):
         closing, name, attrs = m.group(1), m.group(2).lower(), m.group(3)
         if closing:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+            while n_open[name]:
+                top = stack.pop()[0]
+                n_open[top] -= 1
+                if top == name:
                     break
             continue
         if name == "li" and stack and stack[-1][0] == "li":
-            stack.pop()
+            n_open[stack.pop()[0]] -= 1
         if name == "a":
             href = _HREF.search(attrs)
-            end = _END_A.search(html, m.end())
-            if href is not None and end is not None:
+            end = bisect_left(ends, m.end())
+            if href is not None and end < len(ends):
                 if list_children:
-                    keep = (len(stack) >= 2 and stack[-1][0] == "li"
-                            and stack[-2][1] in rank)
-                    container = rank.get(stack[-2][1]) if keep else None
+                    in_item = len(stack) >= 2 and stack[-1][0] == "li"
+                    container = rank.get(stack[-2][1]) if in_item else None
                 else:
-                    container = None
-                    for _, elem_id in reversed(stack):
-                        if elem_id in rank:
-                            container = rank[elem_id]
-                            break
+                    container = stack[-1][2] if stack else None
                 if container is not None:
-                    found.append((container, m.start(), href.group(1),
-                                  html[m.end():end.start()]))
+                    found.append((container, m.start(), href.group(1), html[m.end():ends[end]]))
         if name not in _VOID and not attrs.rstrip().endswith("/"):
-            stack.append((name, _attr_id(attrs)))
+            own = _attr_id(attrs)
+            stack.append((name, own, rank.get(own, stack[-1][2] if stack else None)))
+            n_open[name] += 1
     found.sort(key=lambda f: (f[0], f[1]))
     return [{"pos": i, "href": f[2], "text": f[3]} for i, f in enumerate(found)]
 

@@ -222,3 +222,19 @@ def test_approx_words_per_lang(spark, folder):
     assert set(got) == set(groups)
     for lang, words in groups.items():
         assert abs(got[lang] - len(words)) <= 0.05 * len(words)
+
+
+def test_unclosed_anchors_take_linear_time(spark):
+    """Pages of anchors that never end are read in time that grows with their length, not its square."""
+    import time
+
+    from pyspark.sql import functions as F
+
+    from glosswork.functions.html import anchors, scan_anchors
+
+    start = time.time()
+    page = '<div id="x"><a href="u">one</a>' + '<a href="u">' * 100_000 + "</p>" * 100_000
+    assert scan_anchors(page, ("x",), False) == [{"pos": 0, "href": "u", "text": "one"}]
+    table = spark.createDataFrame([(page,)], "html string")
+    assert [(a.pos, a.href, a.text) for a in table.select(anchors(F.col("html")).alias("a")).first().a] == [(0, "u", "one")]
+    assert time.time() - start < 20
