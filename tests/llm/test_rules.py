@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
+import time
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,9 +164,9 @@ ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><scrip
 
 def test_articles_lose_their_frame():
     assert extract.page_blocks(ARTICLE)[0] == ["One & two", "First paragraph <b> next", "Second é A", "Last"]
-    assert extract.page_blocks("<p>a<aside>never closed") == ([], ["a", "never closed"], [])
-    assert extract.page_blocks("a < b <i") == ([], ["a < b"], [])
-    assert extract.page_blocks(None) == extract.page_blocks("<script>x") == ([], [], [])
+    assert extract.page_blocks("<p>a<aside>never closed")[:3] == ([], ["a", "never closed"], [])
+    assert extract.page_blocks("a < b <i")[:3] == ([], ["a < b"], [])
+    assert extract.page_blocks(None) == extract.page_blocks("<script>x") == ([], [], [], [])
 
 
 def test_layout_classes_drop_no_article():
@@ -172,9 +174,9 @@ def test_layout_classes_drop_no_article():
     for page in ('<html class="cookie"><body class="right-sidebar">{}</body></html>', '<main id="widget">{}</main>',
                  '<div class="has-sidebar"><div class="ad">buy</div><div class="no-header">{}</div><div class="ad">buy</div></div>',
                  '<span class="social">{}</span>'):
-        main, loose, frame = extract.page_blocks(page.format(article))
+        main, loose, frame, _ = extract.page_blocks(page.format(article))
         assert main == ["One"] and loose == [] and sorted(frame) == ["buy"] * page.count("buy") + ["x"]
-    assert extract.page_blocks('<body class="right-sidebar"><p>One</p></body>') == ([], ["One"], [])
+    assert extract.page_blocks('<body class="right-sidebar"><p>One</p></body>')[:3] == ([], ["One"], [])
     assert extract.page_blocks('<div class="ad">a<script>"<article>"</script></div><p>One</p>')[:2] == ([], ["One"])
 
 
@@ -201,3 +203,66 @@ def test_repeats_span_short_blocks(spark, url):
     found = extract.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     # All texts begin with "page", which must not go with the menu.
     assert {r.page_id: r.text for r in found} == {i: body.format(i) for i in range(3)}
+
+
+def test_names_made_from_text_drop_nothing(spark):
+    article = ('<article><h1>T{0}</h1><h2 id="related-work">Related work</h2><h2 id="comments">Comments</h2><p>as {0} said</p>'
+               '<section id="social-impact"><h2>Social impact</h2><p>it grew by {0}</p></section><p class="share-price">now {0}</p>'
+               '<div class="share-buttons"><p>Send</p><p>Print</p></div><div id="comments">me too</div></article>')
+    rows = [(i, f"http://h.com/{i}", article.format(i)) for i in range(3)] + [(9, "http://other.com/", article.format(9))]
+    found = {r.page_id: r.text.split("\n\n") for r in extract.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in (0, 1, 2, 9):
+        kept = [f"T{i}", "Related work", "Comments", f"as {i} said", "Social impact", f"it grew by {i}", f"now {i}"]
+        # Only one page of the other host has the buttons, so nothing shows that they belong to its frame.
+        assert found[i] == kept + ["Send", "Print"] * (i == 9)
+
+
+def test_letters_that_grow_in_lower_case_shift_nothing():
+    for n in (3, 30):
+        page = "<article><p>" + "\u0130" * n + "</p><script>var x</script><p>First words stay</p></article>"
+        assert extract.page_blocks(page)[0] == ["\u0130" * n, "First words stay"]
+
+
+def test_unclosed_elements_take_linear_time():
+    start = time.time()
+    for tag in ("<nav>", '<div class="ad">', '<div class="ad-x">', "<textarea>"):
+        assert extract.page_blocks(tag * 100_000 + "<p>text")[1] == ["text"]
+    assert time.time() - start < 15
+
+
+def plain_own_text(pages, long):
+    """Words of a page that no run of ``long`` words shared with another page covers, block by block."""
+    runs = defaultdict(set)
+    for i, blocks in enumerate(pages):
+        words = " ".join(blocks).split(" ")
+        for k in range(len(words) - long + 1):
+            runs[tuple(words[k:k + long])].add(i)
+    out = []
+    for blocks in pages:
+        places = [(b, w) for b, block in enumerate(blocks) for w in block.split(" ")]
+        covered, inside = set(), set()
+        for k in range(len(places) - long + 1):
+            if len(runs[tuple(w for _, w in places[k:k + long])]) > 1:
+                covered.update(range(k, k + long))
+                if places[k][0] == places[k + long - 1][0]:
+                    inside.update(range(k, k + long))
+        left = []
+        for b in range(len(blocks)):
+            mine = [k for k, (own, _) in enumerate(places) if own == b]
+            if not covered.issuperset(mine) and (words := [places[k][1] for k in mine if k not in inside]):
+                left.append(" ".join(words))
+        out.append("\n\n".join(left))
+    return out
+
+
+def test_repeat_removal_matches_a_full_comparison(spark):
+    rng = random.Random(6)
+    phrases = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 7))) for _ in range(12)]
+    pages = [[" ".join(rng.choices(phrases, k=rng.randint(1, 3))) for _ in range(rng.randint(1, 5))] for _ in range(40)]
+    rows = [(i, f"http://h.com/{i}", "".join(f"<p>{b}</p>" for b in blocks)) for i, blocks in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract.main_text(table, long=4).collect()}
+    assert [found[i] for i in range(len(pages))] == plain_own_text(pages, 4)
+    renamed = table.withColumnRenamed("html", "body").withColumn("text", F.lit(1)).withColumn("blocks", F.lit(1))
+    assert {r.page_id: r.text for r in extract.main_text(renamed, html="body", long=4).collect()} == found
+    assert extract.main_text(table.limit(0)).count() == 0
