@@ -1,8 +1,8 @@
 """Deal documents into blocks of consecutive ids.
 
-Block borders are ids taken from quantiles of the table, so the blocks hold
-about equal numbers of rows whatever the ids look like. The borders are one
-id for each block; no row reaches the driver.
+Block borders come from dealing the ids alone into ranges, so the blocks hold
+about equal numbers of rows whatever the ids look like, and no task sees more ids
+than a block has. One id for each block reaches the driver.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ def block_borders(docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK
     """
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = math.ceil((total + 1) / max(block_bytes, math.isqrt(total) * 64))
-    found = docs.agg(F.percentile_approx(key, [i / blocks for i in range(1, blocks)] or [1.0], 100 * blocks),
-                     F.max(key)).first()
-    return sorted({*(found[0] or []), *([] if found[1] is None else [found[1]])})
+    ranges = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id")).repartitionByRange(blocks, "id")
+              .withColumn("range", F.spark_partition_id()))
+    return sorted(r[0] for r in ranges.groupBy("range").agg(F.max("id")).select("max(id)").collect())
 
 
 def block_of(key: Column, borders: list[int]) -> Column:

@@ -76,23 +76,33 @@ MORE_KINDS = (
 
 KINDS = BASE_KINDS + MORE_KINDS
 CONTEXT = 30
+#: Characters of a text that masking looks at together.
+CHUNK = 512
 
 
 def _quoted(pattern: str) -> str:
     return "r'" + pattern.replace("'", "\\x27") + "'"
 
 
+def _running(values: str, step: str) -> str:
+    """Running result of ``step`` (of x and y) over an array of numbers, in a few passes over all of it.
+
+    The first pass joins neighbours, the next those two apart, then four, and so on.
+    """
+    return (f"transform(array({values}), v -> aggregate(sequence(0, CAST(log2(size(v) + 1) AS INT)), v, (s, k) -> transform(s, "
+            f"(x, i) -> IF(i >= shiftleft(1, k), {step.format(x='x', y='get(s, i - shiftleft(1, k))')}, x))))[0]")
+
+
 def _spans(kind: Kind, rank: int, text: str) -> Column:
     """Confirmed spans of one kind as an array of (start, rank, end, kind, score)."""
     p = _quoted(kind.pattern)
     matches = f"transform(regexp_extract_all({text}, {p}, 0), m -> named_struct('m', m, 'ok', {kind.valid}))"
     gaps = f"transform(split({text}, {p}, -1), g -> length(g))"
     # The gap after the last match comes without one, and the filter drops it.
-    placed = (f"aggregate(arrays_zip({gaps}, {matches}), "
-              "named_struct('at', 0, 'found', CAST(array() AS array<struct<m: string, e: int>>)), "
-              "(a, x) -> named_struct('at', a.at + x.`0` + coalesce(length(x.`1`.m), 0), 'found', IF(x.`1`.ok, "
-              "concat(a.found, array(named_struct('m', x.`1`.m, 'e', a.at + x.`0` + length(x.`1`.m)))), a.found)), "
-              "a -> a.found)")
+    parts = f"transform(arrays_zip({gaps}, {matches}), x -> named_struct('m', x.`1`.m, 'ok', x.`1`.ok, 'n', x.`0` + coalesce(length(x.`1`.m), 0)))"
+    ends = _running("transform(p, x -> x.n)", "{x} + {y}")
+    placed = (f"transform(array({parts}), p -> filter(zip_with(p, {ends}, "
+              "(x, e) -> IF(x.ok, named_struct('m', x.m, 'e', e), NULL)), x -> x IS NOT NULL))[0]")
     before = f"least({CONTEXT}, s.e - length(s.m))"
     near = (f"IF(substr({text}, s.e - length(s.m) - {before} + 1, {before}) RLIKE {_quoted(kind.near)}, 0.4D, 0D)"
             if kind.near else "0D")
@@ -115,6 +125,15 @@ def personal_data(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] =
     return docs.withColumn(name, found)
 
 
+def _part(start: str, end: str) -> str:
+    """The text between two positions, from the chunks ``h.c``."""
+    first, last = (f"CAST({x} DIV {CHUNK} AS INT)" for x in (start, end))
+    chunk = lambda i: f"coalesce(get(h.c, {i}), '')"
+    return (f"IF({first} = {last}, substr({chunk(first)}, {start} % {CHUNK} + 1, {end} - {start}), "
+            f"concat(substr({chunk(first)}, {start} % {CHUNK} + 1), array_join(slice(h.c, {first} + 2, greatest({last} - {first} - 1, 0)), ''), "
+            f"substr({chunk(last)}, 1, {end} % {CHUNK})))")
+
+
 def redact(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     """Replace personal data in ``text`` by the kind in brackets, such as ``[EMAIL]``.
 
@@ -123,9 +142,13 @@ def redact(docs: DataFrame, text: str = "text", kinds: tuple[Kind, ...] = KINDS)
     """
     marked = personal_data(docs, text, kinds, "_spans")
     t = f"`{text}`"
+    # Up to where the spans before each one reach; what begins inside them is covered already.
+    reach = _running("transform(_spans, s -> s.end)", "greatest({x}, {y})")
+    # A part of a long text is found by counting its characters from the start, so parts are taken from short chunks.
+    chunks = f"regexp_extract_all({t}, '(?s).{{1,{CHUNK}}}', 0)"
     masked = F.expr(
-        f"IF(size(_spans) = 0, {t}, aggregate(_spans, named_struct('at', 0, 'out', CAST(array() AS array<string>)), "
-        f"(a, s) -> IF(s.start < a.at, named_struct('at', greatest(a.at, s.end), 'out', a.out), "
-        f"named_struct('at', s.end, 'out', concat(a.out, array(substr({t}, a.at + 1, s.start - a.at), "
-        f"concat('[', upper(s.kind), ']'))))), a -> concat(array_join(a.out, ''), substr({t}, a.at + 1))))")
+        f"IF(size(_spans) = 0, {t}, transform(array(named_struct('r', {reach}, 'c', {chunks})), h -> concat(array_join(transform("
+        "filter(transform(_spans, (s, i) -> named_struct('at', IF(i = 0, 0, get(h.r, i - 1)), 's', s)), x -> x.s.start >= x.at), "
+        f"x -> concat({_part('x.at', 'x.s.start')}, '[', upper(x.s.kind), ']')), ''), "
+        f"{_part('element_at(h.r, -1)', f'size(h.c) * {CHUNK}')}))[0])")
     return marked.withColumn(text, masked).drop("_spans")

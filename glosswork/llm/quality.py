@@ -121,10 +121,10 @@ def policy_mask(policy: str, rules: tuple[Rule, ...] = RULES) -> int:
     return sum(1 << i for i, r in enumerate(rules) if r.name in POLICIES[policy])
 
 
-def fails(policy: str, failed: Column | str = "failed") -> Column:
-    """Whether a document fails under a policy."""
-    return F.col(failed).bitwiseAND(F.lit(policy_mask(policy))) != 0 if isinstance(failed, str) else \
-        failed.bitwiseAND(F.lit(policy_mask(policy))) != 0
+def fails(policy: str, failed: Column | str = "failed", rules: tuple[Rule, ...] = RULES) -> Column:
+    """Whether a document fails under a policy; ``rules`` are those the ledger was made with."""
+    bits = F.col(failed) if isinstance(failed, str) else failed
+    return bits.bitwiseAND(F.lit(policy_mask(policy, rules))) != 0
 
 
 def ablation(ledger: DataFrame, policy: str = "v1", rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -156,6 +156,30 @@ def test_redaction_covers_all_spans(personal, odd_docs, no_docs):
     assert pii.redact(no_docs).count() == 0
 
 
+def test_thousands_of_addresses_in_one_text(spark):
+    # Made up for the test.
+    text = " ".join(f"name{i}@mail.example.com," for i in range(16_000))
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    pii.redact(table.limit(1).withColumn("text", F.lit("a@b.cc"))).collect()
+    start = time.time()
+    assert pii.redact(table).first().text == " ".join(["[EMAIL],"] * 16_000)
+    assert time.time() - start < 5
+
+
+def test_masking_across_the_borders_of_chunks(spark):
+    # Made up for the test.
+    texts = [t for n in (511, 512, 1018, 3000) for t in (f"{'é' * n} a@b.cc {'𝒳' * n}", f"a@b.cc {'x ' * n}a@b.cc", "-" * n + "\n a@b.cc")]
+    found = pii.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: t.replace("a@b.cc", "[EMAIL]") for i, t in enumerate(texts)}
+
+
+def test_own_rules_have_their_own_bits(docs):
+    rules = quality.RULES[::-1]
+    ledger = quality.quality_ledger(docs, rules=rules)
+    want = quality.quality_ledger(docs).where(quality.fails("base")).count()
+    assert ledger.where(quality.fails("base", rules=rules)).count() == want
+
+
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p><article>no";</script></head><body>
 <nav><ul><li><a href="/x">x</a></li></ul></nav><!-- <p>no</p> --><div class="side ad">buy</div><article class="post"><h1>One &amp; two</h1>
 <p><b>First   para</b>graph &lt;b&gt;<br>next<p>Second &eacute;&nbsp;&#x41;</p><div id="comments"><div>me too</div></div><form>x</form>
