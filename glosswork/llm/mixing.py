@@ -105,8 +105,9 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", **
     chosen = mix(docs, key, text, **settings)
     passes = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size") + 0.5)).cast("int")
     # Equal rows have equal keys; their passes are shared out again below.
-    counts = (chosen.select("row_key", passes.alias("p")).groupBy("row_key").agg(F.sum("p").alias("_p"))
-              .where("_p > 0").withColumnRenamed("row_key", "_key"))
+    counts = (chosen.select("doc_id", "row_key", passes.alias("p")).groupBy("doc_id", "row_key").agg(F.sum("p").alias("_p"))
+              .where("_p > 0").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_row"), "_p"))
     names = docs.columns
-    once = docs.withColumn("_key", F.xxhash64(key, text)).dropDuplicates(["_key"])
-    return once.join(counts, "_key").withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_p")))).select(*names)
+    once = docs.withColumn("_own", F.col(key)).withColumn("_key", F.xxhash64(key, text)).dropDuplicates(["_own", "_key"])
+    same = (F.col("_key") == F.col("_row")) & F.col("_own").eqNullSafe(F.col("_id"))
+    return once.join(counts, same).withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_p")))).select(*names)

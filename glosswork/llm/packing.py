@@ -14,8 +14,10 @@ A shard has as many documents at any size of the corpus.
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_left, insort
 from collections import Counter
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from glosswork.llm.minhash import grouped
 from glosswork.llm.mixing import n_words
+from glosswork.llm.tokens import WORD
 
 CAPACITY = 2048
 SHARD_ROWS = 4096
@@ -111,3 +114,29 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", sou
                          "place": pa.array(place, pa.int64())})
 
     return dealt.groupBy("shard").applyInArrow(pack, PLACED)
+
+
+def cut_text(text: str, capacity: int) -> list[str]:
+    """A text in parts of ``capacity`` words, the last one shorter; together they are the text."""
+    starts = [m.start() for m in islice(re.finditer(WORD, text), capacity, None, capacity)]
+    return [text[a:b] for a, b in zip([0, *starts], [*starts, len(text)])]
+
+
+def with_texts(placed: DataFrame, docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
+    """Add the column ``text`` to the parts that :func:`pack_documents` placed: the part's own text.
+
+    In order of ``place``, the texts of one ``shard`` and ``bin`` are a training
+    sequence. A null text gives an empty one. Repeated rows get their text each.
+    """
+    def cut(batches):
+        for b in batches:
+            found = [cut_text(t or "", capacity) for t in b.column("text").to_pylist()]
+            row = pa.array([i for i, parts in enumerate(found) for _ in parts], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [b.column("_id").take(row), b.column("_row").take(row), pa.array([k for parts in found for k in range(len(parts))], pa.int32()),
+                 pa.array([t for parts in found for t in parts], pa.string())], ["_id", "_row", "_part", "text"])
+
+    rows = docs.select(F.col(key).cast("long").alias("_id"), F.xxhash64(key, text).alias("_row"), F.col(text).alias("text"))
+    parts = rows.mapInArrow(cut, "_id long, _row long, _part int, text string").dropDuplicates(["_row", "_part", "_id"])
+    same = (F.col("row_key") == F.col("_row")) & (F.col("part") == F.col("_part")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return placed.join(parts, same).select(*placed.columns, "text")

@@ -213,7 +213,10 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     is by text, and of fully equal rows one stays.
     """
     found = near_duplicates(docs, key, text, shingle, radius)
-    kept = (found.groupBy("root")
-            .agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("_kept_row")))
-    keyed = docs.withColumn("_kept_row", F.xxhash64(key, text)).join(kept.select("_kept_row"), "_kept_row", "left_semi")
-    return keyed.dropDuplicates(["_kept_row"]).drop("_kept_row")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    # The id beside the hash keeps different documents apart even if their hashes are equal.
+    kept = (found.groupBy("root").agg(F.min_by(F.struct("doc_id", "row_key"), first).alias("_kept"))
+            .select(F.col("_kept.doc_id").alias("_id"), F.col("_kept.row_key").alias("_row")))
+    keyed = docs.withColumn("_kept_id", F.col(key).cast("long")).withColumn("_kept_row", F.xxhash64(key, text))
+    same = (F.col("_kept_row") == F.col("_row")) & F.col("_kept_id").eqNullSafe(F.col("_id"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["_kept_id", "_kept_row"]).drop("_kept_id", "_kept_row")

@@ -108,6 +108,24 @@ def test_packing_places_every_word_once(docs, odd_docs, no_docs):
     assert packing.pack_documents(odd_docs).count() == 7 and packing.pack_documents(no_docs).count() == 0
 
 
+def test_parts_carry_their_text(spark, docs, odd_docs, no_docs):
+    placed = packing.with_texts(packing.pack_documents(docs, capacity=100, shard_rows=40), docs, capacity=100).collect()
+    whole, sequences = defaultdict(list), defaultdict(list)
+    for p in placed:
+        assert len(p.text.encode().split()) == p.size
+        whole[p.doc_id].append((p.part, p.text))
+        sequences[p.shard, p.bin].append((p.place, p.size))
+    # The parts of a document are its text, white space included, and a sequence has no gaps.
+    assert {i: "".join(t for _, t in sorted(parts)) for i, parts in whole.items()} == {r.doc_id: r.text or "" for r in docs.collect()}
+    for parts in sequences.values():
+        at = 0
+        for place, size in sorted(parts):
+            assert place == at
+            at += size
+    assert packing.with_texts(packing.pack_documents(odd_docs), odd_docs).count() == 7
+    assert packing.with_texts(packing.pack_documents(no_docs), no_docs).count() == 0
+
+
 def test_near_copies_from_different_sources_lie_apart(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abdeilnorstuéü", k=6)) for _ in range(400)]
@@ -206,4 +224,5 @@ def test_pipeline_keeps_clean_documents(spark, labelled, tmp_path):
     assert len(clean - kept[0]) <= 8 and len(kept[0] - clean - {900, 901}) <= 8
     assert 900 in kept[0] and kept[1] == kept[0] - {900} == kept[2]
     packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {r.text for r in packed.where("doc_id = 1").collect()} <= {texts[1]}
     assert packed.where(F.col("size") > packing.CAPACITY).count() == 0 and packed.count() > 300
