@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 words."""
-    return packing.pack_documents(docs)
+    """Pack the documents into sequences of 2,048 words, and give each placed part its text."""
+    return packing.with_texts(packing.pack_documents(docs), docs)
 
 
 STAGES = [
@@ -52,7 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents.
+
+    Returns a row per part of a document. The parts of one ``shard`` and ``bin`` are a
+    training sequence: their ``text``, in order of ``place``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
