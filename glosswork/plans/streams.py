@@ -32,6 +32,5 @@ def streaming_record_ingest(spark: SparkSession, base_dir: str, out_dir: str | N
 def streaming_frame_windows(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream ``clip_frames`` into per-video windows and return the current windows."""
     out_dir = out_dir or scratch_path(spark, f"glosswork-window-stream-{uuid.uuid4().hex}")
-    SF.run_frame_windows(spark, _stream_path(base_dir, "clip_frames"), sign_videos(spark, base_dir),
-                         out_dir).awaitTermination()
-    return SF.read_windows(spark, out_dir)
+    SF.run_frame_windows(spark, _stream_path(base_dir, "clip_frames"), out_dir).awaitTermination()
+    return SF.read_windows(spark, out_dir, sign_videos(spark, base_dir)).drop("frames")

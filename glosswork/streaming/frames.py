@@ -1,18 +1,19 @@
 """Stream decoded frames and keep the sliding windows of every video current.
 
-Frames may arrive in any order and batches. Each micro-batch is appended to
-a frame table kept in the state folder (a folder per batch id, rewritten on
-replay). The windows of the videos that the batch touches are then
-recomputed from all their frames so far, with the batch operators, and
-written under the same batch id. A window emitted early and changed by later
-frames is thus replaced: reading keeps, per video, the windows of the latest
-batch that touched it. The state folder and the query checkpoint together
+Frames may arrive in any order and batches. The stream's state holds, for each
+block of positions of a video, which positions have come and a digest of their
+contents. A micro-batch reads and changes the state of only those blocks that
+it brings frames for, and writes their usable positions under its batch id, so
+a replayed batch overwrites its own output. Frame contents are neither stored
+again nor read again.
+
+Windows are cut when they are read, from the latest list of each block, with
+the operators of the batch jobs. A window that later frames change is thus never
+written in its early form. The output folder and the query's checkpoint in it
 let a stopped run resume without losing or repeating frames.
 
-Cost: a video's windows are rebuilt from all its frames each time a batch
-touches it, so a recording that arrives over many batches is re-windowed
-that many times. Frames are stored in buckets by video, and a batch reads only
-the buckets of the videos it touches.
+State takes about 100 bytes a frame. Spark holds it in the executors' memory
+unless ``spark.sql.streaming.stateStore.providerClass`` names the RocksDB store.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glosswork.operators import frames as W
-from glosswork.sources.writers import spread_by
+from glosswork.session import materialize
 
 FRAME_SCHEMA = "video_id bigint, idx int, feat array<float>"
-#: Folders that each batch's frames are stored in; fixed for the life of a state folder.
-BUCKETS = 256
-STORED_SCHEMA = FRAME_SCHEMA + ", bucket int"
+#: Positions whose state is kept together; fixed for the life of an output folder.
+BLOCK = 1024
+#: Only copies of one length are compared, since a video's frames have one length.
+BLOCK_KEY = ("video_id", "block", "size")
+BLOCK_SCHEMA = "video_id bigint, block bigint, size int, positions array<int>, batch bigint"
 
 
 def frame_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
@@ -40,50 +43,54 @@ def frame_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
             .parquet(source_dir))
 
 
-def video_windows(frames: DataFrame, videos: DataFrame, n: int = 16, stride: int = 1) -> DataFrame:
-    """Windows (video_id, clip, t_beg, t_mid) of resampled valid frames."""
-    plan = W.resample_plan(W.valid_frames(frames, videos))
-    return W.sliding_windows(plan, "idx", n, stride).select("video_id", "clip", "t_beg", "t_mid")
+def seen_copies(frames: DataFrame) -> DataFrame:
+    """Per block of positions and frame length: the different copies of each position.
 
+    Frames without contents are left out. Zeros of either sign are equal.
+    """
+    contents = F.transform("feat", lambda x: x + F.lit(0).cast("float")).cast("string")
+    copy = F.struct("idx", F.sha2(contents, 256).alias("digest"))
+    return (frames.where(F.col("feat").isNotNull())
+            .groupBy("video_id", W.block_of("idx", BLOCK).alias("block"), F.size("feat").alias("size"))
+            .agg(F.collect_set(copy).alias("copies")))
 
-def _write_batch(out_dir: str, videos: DataFrame, n: int, stride: int):
-    frames_dir = os.path.join(out_dir, "frames")
-    windows_dir = os.path.join(out_dir, "windows")
 
+def usable_positions(blocks: DataFrame) -> DataFrame:
+    """Positions of each block whose copies are all equal; a block without any keeps an empty list."""
+    copies = (blocks.select(*BLOCK_KEY, F.explode("copies.idx").alias("idx"))
+              .groupBy(*BLOCK_KEY, "idx").agg(F.count(F.lit(1)).alias("n")))
+    return copies.groupBy(*BLOCK_KEY).agg(
+        F.sort_array(F.collect_list(F.when(F.col("n") == 1, F.col("idx")))).alias("positions"))
+
+
+def run_frame_windows(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet",
+                      files_per_batch: int = 1, once: bool = True):
+    """Start (or resume) the frame stream; its blocks and checkpoint live in ``out_dir``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = os.path.join(frames_dir, f"batch={batch_id}")
-        placed = batch.withColumn("bucket", F.pmod(F.xxhash64("video_id"), F.lit(BUCKETS)).cast("int"))
-        spread_by(placed, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(stored)
-        new = spark.read.schema(STORED_SCHEMA).parquet(stored)
-        touched = new.select("video_id").distinct()
-        buckets = [r.bucket for r in new.select("bucket").distinct().collect()]
-        # All frames so far of the touched videos; later batches are ignored
-        # so that a replayed batch rewrites exactly what it wrote before.
-        so_far = (spark.read.schema(STORED_SCHEMA + ", batch bigint").parquet(frames_dir)
-                  .where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets)).drop("batch", "bucket")
-                  .join(touched, "video_id", "left_semi"))
-        # A touched video without windows leaves a row without a clip, which
-        # takes the place of windows written before.
-        (touched.join(video_windows(so_far, videos, n, stride), "video_id", "left")
-         .write.mode("overwrite").parquet(os.path.join(windows_dir, f"batch={batch_id}")))
-    return write
-
-
-def run_frame_windows(spark: SparkSession, source_dir: str, videos: DataFrame, out_dir: str,
-                      glob: str = "*.parquet", files_per_batch: int = 1, n: int = 16,
-                      stride: int = 1, once: bool = True):
-    """Start (or resume) the window stream; state and checkpoint live in ``out_dir``."""
-    writer = (frame_stream(spark, source_dir, glob, files_per_batch).writeStream
-              .foreachBatch(_write_batch(out_dir, videos, n, stride))
+        usable_positions(batch).write.mode("overwrite").parquet(os.path.join(out_dir, "blocks", f"batch={batch_id}"))
+
+    writer = (seen_copies(frame_stream(spark, source_dir, glob, files_per_batch)).writeStream
+              .outputMode("update").foreachBatch(write)
               .option("checkpointLocation", os.path.join(out_dir, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current windows: per video, those of the latest batch that touched it."""
-    w = spark.read.schema("video_id bigint, clip int, t_beg int, t_mid double, batch bigint").parquet(
-        os.path.join(out_dir, "windows"))
-    latest = w.groupBy("video_id").agg(F.max("batch").alias("batch"))
-    return w.where("clip IS NOT NULL").join(latest, ["video_id", "batch"], "left_semi").drop("batch")
+def read_positions(spark: SparkSession, out_dir: str, videos: DataFrame) -> DataFrame:
+    """Positions ``(video_id, idx, fps)`` of the valid frames that have arrived so far.
+
+    ``videos`` gives the frame sizes. Frames may arrive before their video is listed there.
+    """
+    blocks = (spark.read.schema(BLOCK_SCHEMA).parquet(os.path.join(out_dir, "blocks"))
+              .groupBy(*BLOCK_KEY).agg(F.max_by("positions", "batch").alias("positions")))
+    sizes = videos.select("video_id", "fps", W.frame_size(F.col("height"), F.col("width"), F.col("channels")).alias("size"))
+    return blocks.join(sizes, ["video_id", "size"]).select("video_id", F.explode("positions").alias("idx"), "fps")
+
+
+def read_windows(spark: SparkSession, out_dir: str, videos: DataFrame, n: int = 16, stride: int = 1) -> DataFrame:
+    """Current windows: ``video_id``, ``clip``, ``t_beg``, ``t_mid`` and ``frames``.
+
+    ``frames`` lists the stored positions that the window shows, as many as ``n``.
+    """
+    plan = materialize(W.resample_plan(read_positions(spark, out_dir, videos)), "resampled")
+    return W.sliding_windows(plan, "src_idx", n, stride)

@@ -75,13 +75,12 @@ def test_late_frame_takes_back_windows(spark, scratch_dir):
     frame = lambda *f: spark.createDataFrame([(1, 0, list(f))], SF.FRAME_SCHEMA)
     source, out = f"{scratch_dir}/frames", f"{scratch_dir}/windows"
     frame(1.0, 2.0, 3.0).coalesce(1).write.parquet(source)
-    SF.run_frame_windows(spark, source, videos, out, n=1).awaitTermination()
-    assert SF.read_windows(spark, out).count() == 1
+    SF.run_frame_windows(spark, source, out).awaitTermination()
+    assert SF.read_windows(spark, out, videos, n=1).count() == 1
     frame(9.0, 9.0, 9.0).coalesce(1).write.mode("append").parquet(source)
-    SF.run_frame_windows(spark, source, videos, out, n=1).awaitTermination()
-    left = SF.read_windows(spark, out).count()
-    batch = SF.video_windows(spark.read.parquet(source), videos, 1, 1).count()
-    assert left == batch
+    SF.run_frame_windows(spark, source, out).awaitTermination()
+    left = SF.read_windows(spark, out, videos, n=1).count()
+    assert left == frames.valid_frames(spark.read.parquet(source), videos).count() == 0
 
 
 def test_models_may_return_logits_alone(spark):
