@@ -18,10 +18,6 @@ from glosswork.functions.text import (NO_VIDEO, UNKNOWN_GRAMMAR, category_from_f
 REPAIRED_GRAMMAR = "Nombre"   # value that replaces the unknown marker
 CLEAN_COLUMNS = ("rec_id", "categorie", "href", "text", "grammar_categorie", "video")
 
-_FIELDS = ("href string, text string, type string, gloss string, "
-           "`grammar-categorie` string, video string")
-_JSON_WS = "[ \\t\\n\\r]*"
-
 
 def parse_lines(raw: DataFrame) -> DataFrame:
     """Parse every backup line; add the clean fields and a quarantine reason.
@@ -30,36 +26,32 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     (not one JSON object, blanks around it allowed), ``no_video`` (key absent)
     and ``video_list`` (a list of other than one element).
     """
-    line = F.col("line")
-    keys = F.expr("json_object_keys(line)")
     # In brackets, a line with one object and nothing else is a list of one.
-    held = F.expr("try_parse_json(concat('[', line, ']'))")
-    one_object = (keys.isNotNull()
-                  & line.rlike("^" + _JSON_WS + "\\{")
-                  & F.try_variant_get(held, "$[0]", "variant").isNotNull()
-                  & F.try_variant_get(held, "$[1]", "variant").isNull())
-    parsed = raw.select(
-        "*",
-        F.when(one_object, keys).alias("_keys"),
-        F.from_json(line, _FIELDS).alias("_s"),
-        F.from_json(line, "video array<string>").alias("_a"),
-    )
+    held = F.try_variant_get(F.expr("try_parse_json(concat('[', line, ']'))"), "$", "array<map<string, variant>>")
+    # As a generated row, the parsed line is not parsed again for each filter on it.
+    parsed = (raw.select("*", F.explode(F.array(held)).alias("_held"))
+              .withColumn("_line", F.when(F.size("_held") == 1, F.get("_held", F.lit(0)))))
 
     def has(key: str) -> Column:
-        return F.array_contains(F.col("_keys"), key)
+        return F.map_contains_key("_line", key)
+
+    def value(key: str) -> Column:
+        return F.try_element_at("_line", F.lit(key))
+
+    def text(held: Column) -> Column:
+        return F.try_variant_get(held, "$", "string")
 
-    is_list = F.col("_a.video").isNotNull()
-    reason = (F.when(F.col("_keys").isNull(), "unparseable")
+    videos = F.try_variant_get(value("video"), "$", "array<variant>")
+    reason = (F.when(F.col("_line").isNull(), "unparseable")
               .when(~has("video"), "no_video")
-              .when(is_list & (F.size("_a.video") != 1), "video_list"))
+              .when(videos.isNotNull() & (F.size(videos) != 1), "video_list"))
     return parsed.select(
         *raw.columns,
         category_from_file(F.col("file_name")).alias("categorie"),
-        F.col("_s.href").alias("href"),
-        F.when(has("text"), F.col("_s.text")).otherwise(F.col("_s.gloss")).alias("text"),
-        F.when(has("type"), F.col("_s.type"))
-         .otherwise(F.col("_s.`grammar-categorie`")).alias("grammar_categorie"),
-        F.when(is_list, F.get(F.col("_a.video"), 0)).otherwise(F.col("_s.video")).alias("video"),
+        text(value("href")).alias("href"),
+        text(F.when(has("text"), value("text")).otherwise(value("gloss"))).alias("text"),
+        text(F.when(has("type"), value("type")).otherwise(value("grammar-categorie"))).alias("grammar_categorie"),
+        text(F.when(videos.isNotNull(), F.get(videos, F.lit(0))).otherwise(value("video"))).alias("video"),
         F.when(has("text") | has("type"), "text_type")
          .when(has("gloss") | has("grammar-categorie"), "gloss_grammar")
          .otherwise("none").alias("spelling"),

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from glosswork.functions.text import fold_ascii
-from glosswork.operators import graph, pages, records, scoring, vocab
+from glosswork.operators import frames, graph, pages, records, scoring, vocab
 from glosswork.plans import streams
 from glosswork.plans.records import record_upsert_by_href
 from glosswork.sources.tables import read_table
