@@ -18,6 +18,9 @@ FPS_TOLERANCE = 0.01
 BLOCK = 4096          # positions of a video that one task handles together
 WINDOW_BLOCK = 256    # frames whose windows are cut from one list in memory
 
+#: Column with the block of a frame's position; a stored frame table has it already.
+BLOCK_COLUMN = "_blk"
+
 VIDEO_ATTRS = ("fps", "height", "width", "channels")
 
 
@@ -34,9 +37,11 @@ def join_per_video(rows: DataFrame, per_video: DataFrame, how: str = "inner", bl
     rows keep their block number as ``_blk`` and stay together by it, so a
     later grouping by position needs no second shuffle. The join always
     shuffles by block: a broadcast would leave that grouping to the few tasks
-    of the smaller side.
+    of the smaller side. Rows of a stored frame table already lie by block, and
+    stay where they are.
     """
-    placed = rows.withColumn("_blk", block_of("idx", block))
+    stored = BLOCK_COLUMN in rows.columns and block == BLOCK
+    placed = rows if stored else rows.withColumn(BLOCK_COLUMN, block_of("idx", block))
     filled = placed.select("video_id", "_blk").distinct().join(per_video, "video_id")
     return placed.join(filled.hint("shuffle_hash"), ["video_id", "_blk"], how)
 
@@ -76,8 +81,9 @@ def frame_validation(frames: DataFrame, videos: DataFrame) -> DataFrame:
     """Per-video integrity report of the stored frames."""
     v = videos.select("video_id", "height", "width", "channels", "n_frames")
     # Only each frame's length and maximum are joined, not its contents.
-    measured = frames.select("video_id", "idx", F.when(F.col("feat").isNotNull(), F.size("feat")).alias("_size"),
-                             F.array_max("feat").alias("_max"))
+    stored = [c for c in frames.columns if c == BLOCK_COLUMN]
+    measured = frames.select("video_id", "idx", *stored, F.array_max("feat").alias("_max"),
+                             F.when(F.col("feat").isNotNull(), F.size("feat")).alias("_size"))
     j = join_per_video(measured, v.select("video_id", "height", "width", "channels"), "left")
     expected = frame_size(F.col("height"), F.col("width"), F.col("channels"))
     bad = F.col("height").isNull() | (F.col("_size").isNotNull() & (F.col("_size") != expected))

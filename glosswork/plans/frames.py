@@ -25,9 +25,9 @@ WINDOW = 16
 STRIDE = 1
 
 
-def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
+def _valid(spark: SparkSession, base_dir: str, frames: DataFrame | None = None) -> DataFrame:
     """Valid frames, lazily; a job that reads them more than once writes them first."""
-    return W.valid_frames(clip_frames(spark, base_dir), sign_videos(spark, base_dir))
+    return W.valid_frames(clip_frames(spark, base_dir) if frames is None else frames, sign_videos(spark, base_dir))
 
 
 def _resampled_idx(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,9 +98,12 @@ def channel_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
         rgb, F.col("channels"), F.col("height") * F.col("width")).alias("feat"))
 
 
-def frame_preprocess(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole per-frame preparation: 48 normalised values per frame."""
-    v = _valid(spark, base_dir)
+def frame_preprocess(spark: SparkSession, base_dir: str, frames: DataFrame | None = None) -> DataFrame:
+    """Whole per-frame preparation: 48 normalised values per frame.
+
+    ``frames`` from ``sources.frame_store`` take the place of the folder's and are not shuffled.
+    """
+    v = _valid(spark, base_dir, frames)
     return v.select("video_id", "idx", W.preprocess(
         F.col("feat"), F.col("height"), F.col("width"), F.col("channels"), CROP).alias("feat"))
 
@@ -157,14 +160,16 @@ def frame_resize(spark: SparkSession, base_dir: str, size: int = SIZE) -> DataFr
     return resize(valid, size).select("video_id", "idx", "feat")
 
 
-def clip_windows_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def clip_windows_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                     frames: DataFrame | None = None) -> DataFrame:
     """Whole video job: validate, resample, preprocess and cut 16-frame windows.
 
     Frames that cannot be used go to a quarantine table and catalogued
     videos without a usable frame are reported, next to the windows, which
-    are written grouped by video when ``out_dir`` is given.
+    are written grouped by video when ``out_dir`` is given. ``frames`` is as for
+    ``frame_preprocess``.
     """
-    frames = clip_frames(spark, base_dir)
+    frames = clip_frames(spark, base_dir) if frames is None else frames
     videos = sign_videos(spark, base_dir)
     windows = clip_windows(frames, videos)
     if out_dir is None:

@@ -15,6 +15,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="glosswork-tests-")
     session = build_session("local[8]", "glosswork-tests", 8, extra={
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ansi.enabled": "true",
     })
