@@ -24,7 +24,8 @@ def parse_lines(raw: DataFrame) -> DataFrame:
 
     ``reason`` is null for a good line, else the first of ``unparseable``
     (not one JSON object, blanks around it allowed), ``no_video`` (key absent)
-    and ``video_list`` (a list of other than one element).
+    and ``video_list`` (a list of other than one element). ``videos`` lists what
+    the line has under ``video``, also if that is not one string.
     """
     # In brackets, a line with one object and nothing else is a list of one.
     held = F.try_variant_get(F.expr("try_parse_json(concat('[', line, ']'))"), "$", "array<map<string, variant>>")
@@ -55,6 +56,7 @@ def parse_lines(raw: DataFrame) -> DataFrame:
         F.when(has("text") | has("type"), "text_type")
          .when(has("gloss") | has("grammar-categorie"), "gloss_grammar")
          .otherwise("none").alias("spelling"),
+        F.coalesce(F.try_variant_get(value("video"), "$", "array<string>"), F.array(text(value("video")))).alias("videos"),
         reason.alias("reason"),
     )
 

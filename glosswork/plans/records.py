@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glosswork.operators import records as R
+from glosswork.operators.downloads import download_entries
 from glosswork.operators.labels import dense_index, file_label
-from glosswork.session import materialize
+from glosswork.session import materialize, scratch_path
 from glosswork.sources.files import read_clean_json
 from glosswork.sources.tables import sign_records, sign_videos
 from glosswork.sources.writers import write_csv, write_json_by
@@ -147,6 +151,23 @@ def video_manifest(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return labelled
 
 
+def video_download_job(spark: SparkSession, base_dir: str, fetch: Callable[[str], bytes],
+                       out_dir: str | None = None) -> DataFrame:
+    """Fetch the videos of the manifest and report each entry's outcome.
+
+    ``fetch`` returns the contents of a media URL or raises an error. Files lie in
+    ``out_dir`` (by default a fresh shared folder) under their manifest path, next to
+    ``manifest``, the stored entries as CSV. Run again with the same
+    ``out_dir``, the job requests only what is not stored yet.
+    """
+    out_dir = out_dir or scratch_path(spark, f"glosswork-downloads-{uuid.uuid4().hex}")
+    entries = materialize(video_manifest(spark, base_dir).drop("rec_id"), "manifest")
+    done = download_entries(entries, fetch, out_dir)
+    write_csv(done.where("status = 'stored'").select("path", "gloss", "grammar_categorie", "categorie"),
+              f"{out_dir}/manifest", {"grammar_categorie": "grammar-categorie"})
+    return done.select("path", "video", "status", "n_bytes", "sha256")
+
+
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, nulls, distinct, min and max per column of the clean video table."""
     return R.column_profile(R.clean_videos(_clean(spark, base_dir)))

@@ -7,15 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glosswork.functions.text import category_from_file, url_gloss
+from glosswork.functions.text import SITE_ROOT, category_from_file, url_gloss
 from glosswork.operators import chains as C
 from glosswork.operators import graph as G
 from glosswork.operators import pages as P
+from glosswork.operators.changes import sign_changes
 from glosswork.operators.labels import dense_index, file_label
-from glosswork.operators.records import repair_grammar
+from glosswork.operators.records import parse_lines, repair_grammar
 from glosswork.plans import records
 from glosswork.session import materialize, scratch_path
-from glosswork.sources.tables import site_pages
+from glosswork.sources.tables import sign_records, site_pages
 from glosswork.sources.writers import write_csv
 
 
@@ -179,3 +180,16 @@ def dataset_refresh_job(spark: SparkSession, base_dir: str, existing: DataFrame
         write_csv(extended.select("path", "gloss", "grammar_categorie", "categorie"), f"{out_dir}/manifest",
                   {"grammar_categorie": "grammar-categorie"})
     return extended
+
+
+def site_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signs that a new crawl finds new, gone, changed or the same as in the backup lines.
+
+    Lines with several videos, or none, count too. A sign is ``unread`` if the crawl
+    met a link to it whose page was never fetched successfully.
+    """
+    pages = site_pages(spark, base_dir)
+    old = parse_lines(sign_records(spark, base_dir)).where("reason IS NULL OR reason <> 'unparseable'")
+    read = P.good_fetches(pages).select(F.col("url").alias("_url")).distinct()
+    new = G.sign_site_crawl(pages).join(read, F.concat(F.lit(SITE_ROOT), "href") == F.col("_url"), "left")
+    return sign_changes(old.select("href", "videos"), new.select("href", "videos", F.isnull("_url").alias("unread")))
