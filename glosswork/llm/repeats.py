@@ -12,6 +12,9 @@ split by hash range, and one task per range finds, for each hash, the first
 block that has it. What comes back to a block is one bit for each of its
 different windows. A passage repeated any number of times is one entry in each
 block's index.
+
+Windows count as equal if 96 bits of two independent hashes agree. Among the 10^13
+windows of a corpus of 100 TB, two different ones do so with a chance below 1 in 1,000.
 """
 
 from __future__ import annotations
@@ -47,10 +50,29 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 def _windows(texts: list[bytes | None], window: int):
-    """Slices of the texts: their words, and each window's first word and hash."""
+    """Slices of the texts: their words, and each window's first word, hash and check bits."""
     for lo, hi in in_slices(texts):
         runs = Runs(texts[lo:hi])
-        yield lo, runs, *runs.windows(window)
+        first, hashes = runs.windows(window)
+        yield lo, runs, first, hashes, runs.checks(first, window)
+
+
+def _joined(slices: list) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and check bits of all windows of the slices."""
+    return (np.concatenate([h for *_, h, _ in slices] or [np.zeros(0, np.uint64)]),
+            np.concatenate([c for *_, c in slices] or [np.zeros(0, np.uint32)]))
+
+
+def in_order(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that brings equal windows together, earliest first, and whether each is the first of its kind."""
+    order = np.argsort(hashes, kind="stable")
+    same, agree = (x[order][1:] == x[order][:-1] for x in (hashes, checks))
+    if (same & ~agree).any():  # different windows share a hash
+        order = np.lexsort((checks, hashes))
+        same, agree = (x[order][1:] == x[order][:-1] for x in (hashes, checks))
+    new = np.ones(len(hashes), bool)
+    new[1:] = ~(same & agree)
+    return order, new
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW,
@@ -75,20 +97,23 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     def index(table: pa.Table) -> pa.Table:
         texts = utf8(table.column("text"))
-        hashes = np.unique(np.concatenate([h for *_, h in _windows(texts, window)] or [np.zeros(0, np.uint64)]))
+        hashes, checks = _joined([(h, c) for *_, h, c in _windows(texts, window)])
+        order, new = in_order(hashes, checks)
+        hashes, checks = hashes[order[new]], checks[order[new]]
         at = _hash_ranges(hashes, ranges)
         return pa.table({"part": pa.array(range(ranges), pa.int32()),
                          "block": pa.array([table.column("block")[0].as_py()] * ranges, pa.int32()),
-                         "hashes": pa.array([pack(hashes[a:b]) for a, b in zip(at, at[1:])], pa.binary())})
+                         "hashes": pa.array([pack(hashes[a:b]) for a, b in zip(at, at[1:])], pa.binary()),
+                         "checks": pa.array([checks[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())})
 
     def merge(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
         lists = [unpack(x) for x in table.column("hashes").to_pylist()]
-        every = np.concatenate(lists)
-        # A stable sort leaves the earliest block first among equal hashes.
-        by_hash = np.argsort(every, kind="stable")
-        again = np.zeros(len(every), bool)
-        again[by_hash[1:]] = every[by_hash[1:]] == every[by_hash[:-1]]
+        checks = np.frombuffer(b"".join(table.column("checks").to_pylist()), np.uint32)
+        # Blocks follow each other, so the earliest one comes first among equal windows.
+        order, new = in_order(np.concatenate(lists), checks)
+        again = np.empty(len(order), bool)
+        again[order] = ~new
         ends = np.cumsum([len(x) for x in lists])
         return pa.table({"part": table.column("part"), "block": table.column("block"),
                          "seen": pa.array([np.packbits(x).tobytes() for x in np.split(again, ends[:-1])], pa.binary())})
@@ -99,19 +124,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         table = null_first.sort_by([("known", "ascending"), *order])
         texts = utf8(table.column("text"))
         slices = list(_windows(texts, window))
-        every = np.concatenate([h for *_, h in slices] or [np.zeros(0, np.uint64)])
-        by_hash = np.argsort(every, kind="stable")
-        ranked = every[by_hash]
-        new = np.ones(len(every), bool)
-        new[1:] = ranked[1:] != ranked[:-1]
-        at = _hash_ranges(ranked[new], ranges)
+        every, checks = _joined(slices)
+        by_hash, new = in_order(every, checks)
+        at = _hash_ranges(every[by_hash[new]], ranges)
         seen = [np.unpackbits(np.frombuffer(x, np.uint8), count=b - a)
                 for x, a, b in zip(found.sort_by("part").column("seen").to_pylist(), at, at[1:])]
         in_earlier_block = np.concatenate(seen).astype(bool)
         copied = np.empty(len(every), bool)
         copied[by_hash] = ~new | in_earlier_block[np.cumsum(new) - 1]
         out, done = [], 0
-        for lo, runs, first, hashes in slices:
+        for lo, runs, first, hashes, _ in slices:
             starts = first[copied[done:done + len(hashes)]]
             done += len(hashes)
             depth = np.zeros(runs.first[-1] + 1, np.int64)
@@ -130,6 +152,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         names, kinds = ("doc_id", "n_words", "n_removed", "factors", "kept"), (*[pa.int64()] * 3, factor, pa.string())
         return pa.table({c: pa.array(v, k) for c, v, k in zip(names, zip(*out) if out else [()] * 5, kinds)})
 
-    indexes = dealt.groupBy("block").applyInArrow(index, "part int, block int, hashes binary")
+    indexes = dealt.groupBy("block").applyInArrow(index, "part int, block int, hashes binary, checks binary")
     seen = indexes.groupBy("part").applyInArrow(merge, "part int, block int, seen binary")
     return dealt.groupBy("block").cogroup(seen.groupBy("block")).applyInArrow(parse, RESULT)

@@ -14,8 +14,9 @@ import pyarrow as pa
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CHECK_BASE = 0xD1342543DE82EF95
+_CHECK_CODES = np.random.default_rng(8).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -55,13 +56,20 @@ class Runs:
         for back in range(1, n):
             valid[(self.first[1:] - back)[counts >= back]] = False
         at = np.flatnonzero(valid)
+        return at, self._hashes(at, n, _BASE, _CODES)
+
+    def checks(self, at: np.ndarray, n: int) -> np.ndarray:
+        """32 further bits for each run of ``n`` words from ``at``, independent of its hash."""
+        return (self._hashes(at, n, _CHECK_BASE, _CHECK_CODES) >> np.uint64(32)).astype(np.uint32)
+
+    def _hashes(self, at: np.ndarray, n: int, base: int, codes: np.ndarray) -> np.ndarray:
         if not len(at):
-            return at, np.zeros(0, np.uint64)
+            return np.zeros(0, np.uint64)
         size = len(self.data) + 1
         total = np.zeros(size, np.uint64)
-        np.cumsum(_CODES[self.data] * _powers(_BASE, size)[:-1], out=total[1:])
+        np.cumsum(codes[self.data] * _powers(base, size)[:-1], out=total[1:])
         s, e = self.starts[at], self.ends[at + n - 1]
-        return at, mix((total[e] - total[s]) * _powers(_INVERSE, size)[s])
+        return mix((total[e] - total[s]) * _powers(pow(base, -1, 1 << 64), size)[s])
 
 
 def in_slices(texts: list[bytes | None], size: int = 1 << 20) -> Iterator[tuple[int, int]]:

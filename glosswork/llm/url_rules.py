@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glosswork.session import materialize
@@ -70,29 +70,49 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...], key: str = "page_id", url: str = "url") -> DataFrame:
+RULE_SCHEMA = "rule_no long, rule string, verdict string, pattern string, tokens array<string>, by_prefix boolean"
+
+
+def rule_table(spark: SparkSession, rules: tuple[UrlRule, ...]) -> DataFrame:
+    """A few rules as a table; of two that fit equally well, the first one decides."""
+    return spark.createDataFrame([(i, r.name, r.verdict, r.pattern, list(r.tokens), r.prefix) for i, r in enumerate(rules)],
+                                 RULE_SCHEMA)
+
+
+def site_rule_table(listed: DataFrame) -> DataFrame:
+    """Rules for sites and path prefixes from a list of any length, with columns ``rule`` and ``verdict``.
+
+    Each is what :func:`prefix_rule` makes of it. Rows with a null are left out, and if a
+    rule is listed with both verdicts, it blocks. The result can be joined by
+    ``unionByName`` with that of :func:`rule_table`.
+    """
+    rules = listed.where("rule IS NOT NULL AND verdict IS NOT NULL").groupBy("rule").agg(F.max("verdict").alias("verdict"))
+    pattern = F.concat(F.lit(r"^(?:[^/]*\.)?"), F.regexp_replace("rule", r"([^\p{L}\p{N}/_-])", r"\\$1"))
+    whole = F.lower(F.regexp_replace("rule", "/[^/]*$", ""))
+    return rules.select(F.lit(0).cast("long").alias("rule_no"), "rule", "verdict", pattern.alias("pattern"),
+                        F.array_remove(F.split(whole, "[^a-z0-9]+"), "").alias("tokens"), F.lit(True).alias("by_prefix"))
+
+
+def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] | DataFrame, key: str = "page_id", url: str = "url") -> DataFrame:
     """Judge each URL: the best matching rule decides, and without one the URL is allowed.
 
+    ``rules`` may be a table of any size, see :func:`site_rule_table`.
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule``,
     ``by_prefix`` (whether a site rule decided) and ``verdict``. Null URLs and
     those without ``://`` have an empty host and path and are allowed. Equal
     URLs are judged once. Columns other than key and url are not looked at.
     """
-    spark = pages.sparkSession
+    table = rules if isinstance(rules, DataFrame) else rule_table(pages.sparkSession, rules)
     rows = pages.select(F.col(key).alias("page_id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     site = F.concat("host", "path")
     places = materialize(rows.select(site.alias("site")).distinct(), "sites")
     found = places.select("site", F.explode(F.array_distinct(F.split(F.lower("site"), "[^a-z0-9]+"))).alias("token"))
-    table = spark.createDataFrame(
-        [(i, r.name, r.verdict, r.pattern, list(r.tokens), r.prefix) for i, r in enumerate(rules)],
-        "rule_no int, rule string, verdict string, pattern string, tokens array<string>, by_prefix boolean")
-    literal = table.select("rule_no", F.explode("tokens").alias("token"))
+    literal = table.withColumn("token", F.explode("tokens")).drop("tokens")
     counts = found.join(literal.select("token").distinct(), "token", "left_semi").groupBy("token").count()
-    rarest = (literal.join(counts, "token", "left").groupBy("rule_no")
-              .agg(F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token")))
-    filed = table.drop("tokens").join(rarest, "rule_no")
+    filed = (literal.join(counts, "token", "left").groupBy("rule_no", "rule", "verdict", "pattern", "by_prefix")
+             .agg(F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), "token")).alias("token")))
     matching = found.join(filed, "token").where("regexp_like(site, pattern)")
-    rank = F.struct("by_prefix", F.length("rule"), -F.col("rule_no"))
+    rank = F.struct("by_prefix", F.length("rule"), -F.col("rule_no"), "rule")
     best = matching.groupBy("site").agg(F.max_by(F.struct("rule", "verdict", "by_prefix"), rank).alias("best"))
     judged = rows.withColumn("site", site).join(best, "site", "left")
     return judged.select("page_id", "host", "path", F.col("best.rule").alias("rule"),

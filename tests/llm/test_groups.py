@@ -174,3 +174,11 @@ def test_texts_are_compared_in_their_rows(spark):
 def test_document_fingerprints_keep_positions(docs):
     for r in winnow.document_fingerprints(docs).collect():
         assert len(r.hashes) == len(r.positions) and r.positions == sorted(r.positions)
+
+
+def test_windows_that_share_a_hash_stay_apart():
+    hashes, checks = np.array([5, 9, 5, 5, 9, 5], np.uint64), np.array([1, 3, 2, 1, 3, 2], np.uint32)
+    order, new = repeats.in_order(hashes, checks)
+    assert sorted(order[new]) == [0, 1, 2]
+    order, new = repeats.in_order(hashes, np.zeros(6, np.uint32))
+    assert sorted(order[new]) == [0, 1]

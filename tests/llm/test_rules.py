@@ -290,3 +290,20 @@ def test_repeat_removal_matches_a_full_comparison(spark):
     renamed = table.withColumnRenamed("html", "body").withColumn("text", F.lit(1)).withColumn("blocks", F.lit(1))
     assert {r.page_id: r.text for r in extract.main_text(renamed, html="body", long=4).collect()} == found
     assert extract.main_text(table.limit(0)).count() == 0
+
+
+def test_site_rules_from_a_table(spark):
+    listed = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("a-b.example.com/x.y/", "block"),
+              ("com/", "allow"), ("com/", "block"), ("com/", "block"), (None, "block"), ("net/", None)]
+    urls = ["http://example.org/es/1", "http://www.example.org/en/12", "http://example.org/en/2", "http://a-b.example.com/x.y/z",
+            "http://a-b.example.com/xzy/z", "http://b.com/", "http://b.net/casino-win", "http://b.net/", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    table = url_rules.site_rule_table(spark.createDataFrame(listed, "rule string, verdict string"))
+
+    def judged(rules):
+        return [tuple(r) for r in url_rules.judge_urls(pages, rules).orderBy("page_id").collect()]
+
+    both = table.unionByName(url_rules.rule_table(spark, url_rules.SPAM_RULES))
+    few = tuple(url_rules.prefix_rule(*r) for r in listed[:4] + [("com/", "block")]) + url_rules.SPAM_RULES
+    assert judged(both) == judged(few)
+    assert [r[5] for r in judged(both)] == ["block", "block", "allow", "block", "block", "block", "block", "allow", "allow"]
