@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Size of the files that one batch of a stream takes.
+BATCH_BYTES = 4 << 30
+
 CLEAN_JSON_SCHEMA = ("href string, text string, type string, video string, categorie string")
 
 
@@ -44,3 +47,14 @@ def read_clean_json(spark: SparkSession, path: str) -> DataFrame:
     if extra or lacking:
         raise ValueError(f"files differ in their keys: {sorted(extra) or lacking}")
     return files.schema(CLEAN_JSON_SCHEMA).json(path).select(*want)
+
+
+def file_stream(spark: SparkSession, schema: str, source_dir: str, glob: str = "*.parquet",
+                files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the parquet files in ``source_dir``.
+
+    A batch takes all files that wait, up to ``BATCH_BYTES``, or ``files_per_batch``
+    of them. Each batch has a fixed cost, which many small ones would repeat.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option("pathGlobFilter", glob).option(*limit).parquet(source_dir)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from glosswork.operators import frames as W
 from glosswork.session import materialize
+from glosswork.sources.files import file_stream
 
 FRAME_SCHEMA = "video_id bigint, idx int, feat array<float>"
 #: Positions whose state is kept together; fixed for the life of an output folder.
@@ -35,12 +36,9 @@ BLOCK_SCHEMA = "video_id bigint, block bigint, size int, positions array<int>, b
 
 
 def frame_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
-    """Decoded frames as a stream of the parquet files in ``source_dir``."""
-    return (spark.readStream.schema(FRAME_SCHEMA)
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Decoded frames as a stream of the parquet files in ``source_dir``; see :func:`file_stream`."""
+    return file_stream(spark, FRAME_SCHEMA, source_dir, glob, files_per_batch)
 
 
 def seen_copies(frames: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ def usable_positions(blocks: DataFrame) -> DataFrame:
 
 
 def run_frame_windows(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet",
-                      files_per_batch: int = 1, once: bool = True):
+                      files_per_batch: int | None = None, once: bool = True):
     """Start (or resume) the frame stream; its blocks and checkpoint live in ``out_dir``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         usable_positions(batch).write.mode("overwrite").parquet(os.path.join(out_dir, "blocks", f"batch={batch_id}"))

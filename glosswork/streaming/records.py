@@ -16,17 +16,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from glosswork.operators import records as R
+from glosswork.sources.files import file_stream
 
 RAW_SCHEMA = "rec_id bigint, file_name string, line_no int, line string, written_at timestamp_ntz"
 
 
 def record_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                  files_per_batch: int = 1) -> DataFrame:
-    """Backup lines as a stream of the parquet files in ``source_dir``."""
-    return (spark.readStream.schema(RAW_SCHEMA)
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Backup lines as a stream of the parquet files in ``source_dir``; see :func:`file_stream`."""
+    return file_stream(spark, RAW_SCHEMA, source_dir, glob, files_per_batch)
 
 
 def _write_batch(out_dir: str):
@@ -41,7 +39,7 @@ def _write_batch(out_dir: str):
 
 
 def run_record_ingest(spark: SparkSession, source_dir: str, out_dir: str, glob: str = "*.parquet",
-                      files_per_batch: int = 1, once: bool = True):
+                      files_per_batch: int | None = None, once: bool = True):
     """Start (or resume) the ingest of ``source_dir`` into ``out_dir``.
 
     The checkpoint is ``out_dir/_checkpoint``. With ``once`` the query

@@ -71,3 +71,12 @@ def test_a_batch_of_frames_changes_only_its_own_blocks(spark, scratch_dir):
     assert third == {(1, 0, 2): [0, 1, 2], (1, 0, 1): [3]}
     got = {(r.video_id, r.idx) for r in SF.read_positions(spark, out, videos).collect()}
     assert got == {(1, 0), (1, 1), (1, 2), (2, 0)}
+
+
+def test_files_that_wait_together_are_one_batch(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    for table, run, written in ((clip_frames, SF.run_frame_windows, "blocks"), (sign_records, SR.run_record_ingest, "records")):
+        source, out = os.path.join(scratch_dir, written, "incoming"), os.path.join(scratch_dir, written, "out")
+        table(spark, folder).repartition(5).write.parquet(source)
+        run(spark, source, out).awaitTermination()
+        assert [f for f in os.listdir(os.path.join(out, written)) if f.startswith("batch=")] == ["batch=0"]
