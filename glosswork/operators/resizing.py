@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 # The stretching UDF travels to the workers by value, like the HTML scanner.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHUNK_VALUES = 1 << 22
+#: Values of frames that a task stretches at once.
+CHUNK_VALUES = 1 << 18
 
 
 def sample_points(length: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

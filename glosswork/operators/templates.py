@@ -27,7 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Templates compared in one pass; their vectors are sent to all executors.
 TEMPLATES_PER_PASS = 1 << 16
 #: Distances that a task holds at once.
-CHUNK = 1 << 22
+CHUNK = 1 << 19
 
 
 def mean_model() -> Callable[[np.ndarray], np.ndarray]:
