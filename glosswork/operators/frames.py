@@ -374,21 +374,3 @@ def frame_range_check(valid: DataFrame) -> DataFrame:
         F.max("_m").cast("double").alias("raw_max"),
         F.max("_smax").cast("double").alias("scaled_max"),
         ((F.max("_smax") <= 1) & (F.min("_smin") >= 0)).alias("in_range"))
-
-
-def channel_values(valid: DataFrame) -> DataFrame:
-    """One row per stored value: ``(video_id, channel, value)``."""
-    return valid.select(
-        "video_id", F.posexplode("feat").alias("_i", "value"), "channels").select(
-        "video_id", (F.col("_i") % F.col("channels")).cast("int").alias("channel"),
-        F.col("value").cast("double").alias("value"))
-
-
-def approx_channel_median(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median of the raw values per video and channel.
-
-    ``percentile_approx`` merges per-task sketches, so a long video is
-    summarised map-side; rank error is about 1/``accuracy`` of the count.
-    """
-    return (channel_values(valid).groupBy("video_id", "channel")
-            .agg(F.percentile_approx("value", 0.5, accuracy).cast("double").alias("median")))

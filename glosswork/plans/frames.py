@@ -15,6 +15,7 @@ from glosswork.operators import frames as W
 from glosswork.operators import records as R
 from glosswork.operators import scoring as S
 from glosswork.operators import templates as T
+from glosswork.operators.medians import approx_channel_median
 from glosswork.operators.resizing import resize
 from glosswork.session import materialize
 from glosswork.sources.tables import clip_frames, sign_records, sign_videos, source_frames, source_videos
@@ -121,7 +122,7 @@ def window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_frame_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median of raw values per video and channel."""
-    return W.approx_channel_median(_valid(spark, base_dir))
+    return approx_channel_median(_valid(spark, base_dir))
 
 
 def preprocessed_frames(valid: DataFrame) -> DataFrame:

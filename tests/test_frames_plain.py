@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from glosswork.operators import medians
 from glosswork.plans import frames, streams
 
 from compare import diff, rows_of, spark_rows
@@ -172,3 +173,19 @@ def test_window_scores_equal_the_model_applied_in_numpy(spark, data_root):
         want = model(windows[(r.video_id, r.clip)].reshape(1, -1))
         assert np.allclose(r.logits, want["logits"][0], atol=1e-4)
         assert np.allclose(r.embds, want["embds"][0], atol=1e-4)
+
+
+def test_medians_shuffle_a_few_values_of_each_video(spark):
+    # More values than a summary holds, in several tasks; a null is no value.
+    made = spark.range(4000, numPartitions=5).selectExpr(
+        "id % 2 AS video_id", "3 AS channels",
+        "array(float(id), float(-id), float(7), float(id + 4000), null, float(7)) AS feat")
+    found = medians.approx_channel_median(made, points=101)
+    assert "Generate explode" not in (plan := found._jdf.queryExecution().toString()) and "posexplode" not in plan
+    got = {(r.video_id, r.channel): r.median for r in found.collect()}
+    for video in (0, 1):
+        ids = np.arange(video, 4000, 2)
+        for channel, values in enumerate((np.concatenate([ids, ids + 4000]), -ids, np.full(4000, 7))):
+            below, upto = (values < got[video, channel]).mean(), (values <= got[video, channel]).mean()
+            assert below - 0.005 <= 0.5 <= upto + 0.005
+            assert got[video, channel] in values
