@@ -292,6 +292,25 @@ def test_repeat_removal_matches_a_full_comparison(spark):
     assert extract.main_text(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("long", [3, 4, 8, 11])
+def test_repeated_suffixes_come_in_order(spark, long):
+    rng = random.Random(long)
+    phrases = [rng.choices("abcdefgh", k=rng.randint(1, 9)) for _ in range(6)]
+    # Streams 0 and 1 are of one page, as are 2 and 3; stream 20 is of another host.
+    streams = [[w for _ in range(rng.randint(0, 9)) for w in rng.choice(phrases)] for _ in range(20)]
+    streams.append([w for s in streams[:3] for w in s])
+    rows = [(i, "b" if i == 20 else "a", i // 2, i % 3 > 0, " ".join(s)) for i, s in enumerate(streams)]
+    pages = defaultdict(set)
+    suffixes = [(tuple(s[k:k + long]), i, k) for i, s in enumerate(streams[:20]) for k in range(len(s) - long + 1)]
+    for head, i, _ in suffixes:
+        pages[head].add(i // 2)
+    want = sorted(x for x in suffixes if len(pages[x[0]]) > 1 and x[1] % 3)
+    table = spark.createDataFrame(rows, "stream_id long, host string, page long, judged boolean, stream string")
+    found = sorted((r.rank, r.stream_id, r.at) for r in extract.repeated_suffixes(table, long).collect())
+    assert want and [x[1:] for x in found] == [x[1:] for x in want]
+    assert len({r for r, *_ in found}) == len({head for head, *_ in want})
+
+
 def test_site_rules_from_a_table(spark):
     listed = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("a-b.example.com/x.y/", "block"),
               ("com/", "allow"), ("com/", "block"), ("com/", "block"), (None, "block"), ("net/", None)]
