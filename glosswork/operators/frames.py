@@ -50,20 +50,32 @@ def frame_size(h: Column, w: Column, c: Column) -> Column:
     return h * w * c
 
 
-def valid_frames(frames: DataFrame, videos: DataFrame) -> DataFrame:
+def valid_frames(frames: DataFrame, videos: DataFrame, fps: float | None = None) -> DataFrame:
     """Frames fit for use, one per position.
 
     Keeps rows of catalogued videos with a non-null ``feat`` of length
     height x width x channels; identical copies of a row count once and a
-    position whose copies differ is dropped.
+    position whose copies differ is dropped. With ``fps``, most frames that
+    :func:`resample_plan` passes over at that rate are left out as well; the
+    plan of the others is the same.
     """
     j = join_per_video(frames, videos.select("video_id", *VIDEO_ATTRS))
     # As a difference, the length is no join key; frames stay dealt by block.
     ok = j.where(F.col("feat").isNotNull()
                  & (F.size("feat") - frame_size(F.col("height"), F.col("width"), F.col("channels")) == 0))
-    per_pos = ok.groupBy("video_id", "_blk", "idx", *VIDEO_ATTRS).agg(
+    place = ["video_id", "_blk"]
+    if fps is not None:
+        # As a grouping key before idx, the output position costs no sort of its own below.
+        moved = F.floor(F.try_divide(F.col("idx") * fps, F.col("fps")) + 0.5)
+        ok = ok.withColumn("_out", F.when(F.abs(F.col("fps") - fps) <= FPS_TOLERANCE, F.col("idx")).otherwise(moved))
+        place.append("_out")
+    per_pos = ok.groupBy(*place, "idx", *VIDEO_ATTRS).agg(
         F.min("feat").alias("feat"), F.max("feat").alias("_other"))
-    return per_pos.where(F.col("feat") == F.col("_other")).drop("_other", "_blk")
+    valid = per_pos.where(F.col("feat") == F.col("_other")).drop("_other")
+    if fps is not None:
+        # An output position shows the last frame that falls on it.
+        valid = valid.withColumn("_last", F.max("idx").over(Window.partitionBy(*place))).where("idx = _last")
+    return valid.drop("_blk", "_out", "_last")
 
 
 def frame_quarantine(frames: DataFrame, videos: DataFrame) -> DataFrame:

@@ -136,11 +136,13 @@ def clip_windows(frames: DataFrame, videos: DataFrame, per_video: DataFrame | No
 
     Frames are preprocessed before resampling (it is per frame and the
     resampler only copies frames), so upsampled copies are not
-    preprocessed twice. Windows are planned on positions alone; frame
+    preprocessed twice. Frames that the resampler passes over are left out
+    before that. Windows are planned on positions alone; frame
     contents join the plan at the end. Columns of ``per_video`` (one row per
     ``video_id``) are added to each of the video's windows.
     """
-    return windows_of(materialize(preprocessed_frames(W.valid_frames(frames, videos)), "prepared"), per_video)
+    valid = W.valid_frames(frames, videos, W.TARGET_FPS)
+    return windows_of(materialize(preprocessed_frames(valid), "prepared"), per_video)
 
 
 def windows_of(prepared: DataFrame, per_video: DataFrame | None = None) -> DataFrame:
