@@ -340,16 +340,22 @@ def window_slots(resampled: DataFrame, n: int = 16, block: int = WINDOW_BLOCK) -
 
 
 def cut_windows(slots: DataFrame, payload: str, n: int = 16, stride: int = 1,
-                block: int = WINDOW_BLOCK, out: str = "frames") -> DataFrame:
+                block: int = WINDOW_BLOCK, out: str = "frames", ordered: bool = False) -> DataFrame:
     """Windows of the placed frames, built inside each block; keeps the block ``_b``.
 
     A window is the frame it begins at and the ``n - 1`` after it. The last
     window is moved back to end at the last frame, and the last frame of a
     short video fills up its only window. Each block's frames are put in order
-    once, and its windows are slices of that list.
+    once, and its windows are slices of that list. With ``ordered``, partitions
+    are ranges of (video, clip), each in order.
     """
+    if ordered:
+        # Done before the cut, this moves and sorts each frame once, not with each of its n windows.
+        slots = slots.repartitionByRange("video_id", "_b")
     frames = F.sort_array(F.collect_list(F.struct("_r", F.col(payload).alias("_p"))))
     held = slots.groupBy("video_id", "_b").agg(frames.alias("_held"), F.max("_t").alias("_t"))
+    if ordered:
+        held = held.sortWithinPartitions("video_id", "_b")
     low = F.col("_b") * block
     last_start = F.greatest(F.col("_t"), F.lit(n)) - n
     high = F.least(low + block - 1, last_start)

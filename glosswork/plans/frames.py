@@ -131,7 +131,8 @@ def preprocessed_frames(valid: DataFrame) -> DataFrame:
         F.col("feat"), F.col("height"), F.col("width"), F.col("channels"), CROP).alias("feat"))
 
 
-def clip_windows(frames: DataFrame, videos: DataFrame, per_video: DataFrame | None = None) -> DataFrame:
+def clip_windows(frames: DataFrame, videos: DataFrame, per_video: DataFrame | None = None,
+                 ordered: bool = False) -> DataFrame:
     """Windows of preprocessed frames for every video.
 
     Frames are preprocessed before resampling (it is per frame and the
@@ -139,18 +140,19 @@ def clip_windows(frames: DataFrame, videos: DataFrame, per_video: DataFrame | No
     preprocessed twice. Frames that the resampler passes over are left out
     before that. Windows are planned on positions alone; frame
     contents join the plan at the end. Columns of ``per_video`` (one row per
-    ``video_id``) are added to each of the video's windows.
+    ``video_id``) are added to each of the video's windows. ``ordered`` is as
+    for ``cut_windows``.
     """
     valid = W.valid_frames(frames, videos, W.TARGET_FPS)
-    return windows_of(materialize(preprocessed_frames(valid), "prepared"), per_video)
+    return windows_of(materialize(preprocessed_frames(valid), "prepared"), per_video, ordered)
 
 
-def windows_of(prepared: DataFrame, per_video: DataFrame | None = None) -> DataFrame:
+def windows_of(prepared: DataFrame, per_video: DataFrame | None = None, ordered: bool = False) -> DataFrame:
     """Windows of stored, preprocessed frames; see :func:`clip_windows`."""
     plan = materialize(W.resample_plan(prepared.select("video_id", "idx", "fps")), "resampled")
     slots = W.window_slots(plan, WINDOW)
     contents = prepared.select("video_id", F.col("idx").alias("src_idx"), "feat")
-    windows = W.cut_windows(slots.join(contents, ["video_id", "src_idx"]), "feat", WINDOW, STRIDE)
+    windows = W.cut_windows(slots.join(contents, ["video_id", "src_idx"]), "feat", WINDOW, STRIDE, ordered=ordered)
     if per_video is not None:
         blocks = slots.select("video_id", "_b").distinct().join(per_video, "video_id")
         windows = windows.join(blocks, ["video_id", "_b"], "left")
@@ -174,14 +176,13 @@ def clip_windows_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """
     frames = clip_frames(spark, base_dir) if frames is None else frames
     videos = sign_videos(spark, base_dir)
-    windows = clip_windows(frames, videos)
+    # In ranges of (video_id, clip), each video's windows are written in sorted
+    # runs while a very long video is split over several tasks.
+    windows = clip_windows(frames, videos, ordered=out_dir is not None)
     if out_dir is None:
         return windows
     W.frame_quarantine(frames, videos).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    # Range partitioning on (video_id, clip) keeps each video's windows in
-    # sorted runs while a very long video is split over several tasks.
-    (windows.repartitionByRange("video_id", "clip").sortWithinPartitions("video_id", "clip")
-     .write.mode("overwrite").parquet(f"{out_dir}/windows"))
+    windows.write.mode("overwrite").parquet(f"{out_dir}/windows")
     written = spark.read.parquet(f"{out_dir}/windows")
     usable = written.select("video_id").distinct()
     (videos.join(usable, "video_id", "left_anti").select("video_id", "url")

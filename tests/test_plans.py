@@ -7,6 +7,7 @@ import os
 import pytest
 
 from glosswork.plans import frames, records, site, vocab
+from glosswork.sources.tables import clip_frames, sign_videos
 
 JOBS = [records.clean_videos, records.video_manifest, records.homonym_glosses,
         records.video_url_links, site.theme_links, site.sign_category_spread,
@@ -55,3 +56,14 @@ def test_frame_contents_are_shuffled_once(spark, data_root):
             depth = start
             above += line[start:].startswith("Exchange")
     assert above == 1
+
+
+def test_written_windows_lie_in_order_without_being_shuffled(spark, data_root):
+    tables = [read(spark, os.path.join(data_root, "sf0.001")) for read in (clip_frames, sign_videos)]
+    windows = frames.clip_windows(*tables, ordered=True)
+    after_cut, cut, _ = executed(windows).partition("Generate explode(_begins")
+    assert cut and "Exchange" not in after_cut and "Sort" not in after_cut
+    parts = windows.select("video_id", "clip").rdd.glom().collect()
+    found = [tuple(row) for part in sorted(filter(None, parts)) for row in part]
+    assert len(found) > 100 and found == sorted(found)
+    assert sorted(map(tuple, frames.clip_windows(*tables).collect())) == sorted(map(tuple, windows.collect()))
