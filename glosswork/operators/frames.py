labelled_clips_job: join a video's glosses before its windows are cut

Symptom: labelled_clips_job sorted all finished windows to join their glosses, and ranked all frames a second time just to list each video's blocks.
Evidence: over 0.07 GB the stage of that join had a peak memory of 137 MB a task, and the second ranking shuffled 2.6 MB.
Fix: glosses join each block's one list of frames before the cut, and a video's blocks follow from its number of frames.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 894 -> 809 s, shuffle 3.71 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.00 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 709 -> 709 MB; at 6 GB of input CPU 3980 -> 3233 s, shuffle 22.85 -> 20.21 GB, spill 6.96 -> 0.00 GB, read 6.84 -> 6.01 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 988 -> 457 MB; with hot keys, at 1 GB of input CPU 1117 -> 930 s, shuffle 3.61 -> 3.29 GB, spill 1.30 -> 0.00 GB, read 1.11 -> 1.00 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 949 -> 611 MB.

@@ -339,21 +339,34 @@ def window_slots(resampled: DataFrame, n: int = 16, block: int = WINDOW_BLOCK) -
     return ranked.withColumn("_b", F.explode(F.sequence(first, block_of("_r", block))))
 
 
+def window_blocks(resampled: DataFrame, block: int = WINDOW_BLOCK) -> DataFrame:
+    """Blocks ``_b`` that :func:`window_slots` fills in each video, from its number of frames alone."""
+    counts = resampled.groupBy("video_id").agg(F.count(F.lit(1)).alias("_t"))
+    return counts.select("video_id", F.explode(F.sequence(F.lit(0).cast("bigint"), block_of(F.col("_t") - 1, block))).alias("_b"))
+
+
 def cut_windows(slots: DataFrame, payload: str, n: int = 16, stride: int = 1,
-                block: int = WINDOW_BLOCK, out: str = "frames", ordered: bool = False) -> DataFrame:
+                block: int = WINDOW_BLOCK, out: str = "frames", ordered: bool = False,
+                per_block: DataFrame | None = None) -> DataFrame:
     """Windows of the placed frames, built inside each block; keeps the block ``_b``.
 
     A window is the frame it begins at and the ``n - 1`` after it. The last
     window is moved back to end at the last frame, and the last frame of a
     short video fills up its only window. Each block's frames are put in order
     once, and its windows are slices of that list. With ``ordered``, partitions
-    are ranges of (video, clip), each in order.
+    are ranges of (video, clip), each in order. Columns of ``per_block`` (by
+    ``video_id`` and ``_b``) are added to the block's windows.
     """
     if ordered:
         # Done before the cut, this moves and sorts each frame once, not with each of its n windows.
         slots = slots.repartitionByRange("video_id", "_b")
     frames = F.sort_array(F.collect_list(F.struct("_r", F.col(payload).alias("_p"))))
     held = slots.groupBy("video_id", "_b").agg(frames.alias("_held"), F.max("_t").alias("_t"))
+    added = []
+    if per_block is not None:
+        # Joined to the block's one list of frames, not to each of its windows.
+        held = held.join(per_block, ["video_id", "_b"], "left")
+        added = [c for c in per_block.columns if c not in ("video_id", "_b")]
     if ordered:
         held = held.sortWithinPartitions("video_id", "_b")
     low = F.col("_b") * block
@@ -364,11 +377,11 @@ def cut_windows(slots: DataFrame, payload: str, n: int = 16, stride: int = 1,
     begins = F.filter(F.sequence(low, high), lambda r: (r % stride == 0) | (r == last_start))
     return (held.where(low <= last_start)
             .select("video_id", "_b", F.concat(list_, F.array_repeat(F.element_at(list_, -1), missing)).alias("_list"),
-                    begins.alias("_begins"))
-            .select("video_id", "_b", "_list", F.explode("_begins").alias("_r"))
+                    begins.alias("_begins"), *added)
+            .select("video_id", "_b", "_list", F.explode("_begins").alias("_r"), *added)
             .select("video_id", "_b", F.ceil(F.col("_r") / stride).cast("int").alias("clip"),
                     F.col("_r").cast("int").alias("t_beg"), (F.col("_r") + n / 2).cast("double").alias("t_mid"),
-                    F.slice("_list", (F.col("_r") - low + 1).cast("int"), n).alias(out)))
+                    F.slice("_list", (F.col("_r") - low + 1).cast("int"), n).alias(out), *added))
 
 
 def sliding_windows(resampled: DataFrame, payload: str = "idx", n: int = 16, stride: int = 1,

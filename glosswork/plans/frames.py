@@ -152,11 +152,9 @@ def windows_of(prepared: DataFrame, per_video: DataFrame | None = None, ordered:
     plan = materialize(W.resample_plan(prepared.select("video_id", "idx", "fps")), "resampled")
     slots = W.window_slots(plan, WINDOW)
     contents = prepared.select("video_id", F.col("idx").alias("src_idx"), "feat")
-    windows = W.cut_windows(slots.join(contents, ["video_id", "src_idx"]), "feat", WINDOW, STRIDE, ordered=ordered)
-    if per_video is not None:
-        blocks = slots.select("video_id", "_b").distinct().join(per_video, "video_id")
-        windows = windows.join(blocks, ["video_id", "_b"], "left")
-    return windows.drop("_b")
+    blocks = None if per_video is None else W.window_blocks(plan).join(per_video, "video_id")
+    return W.cut_windows(slots.join(contents, ["video_id", "src_idx"]), "feat", WINDOW, STRIDE,
+                         ordered=ordered, per_block=blocks).drop("_b")
 
 
 def frame_resize(spark: SparkSession, base_dir: str, size: int = SIZE) -> DataFrame:

@@ -67,3 +67,16 @@ def test_written_windows_lie_in_order_without_being_shuffled(spark, data_root):
     found = [tuple(row) for part in sorted(filter(None, parts)) for row in part]
     assert len(found) > 100 and found == sorted(found)
     assert sorted(map(tuple, frames.clip_windows(*tables).collect())) == sorted(map(tuple, windows.collect()))
+
+
+def test_columns_of_a_video_join_its_blocks_before_the_cut(spark):
+    # Video 1 fills several blocks, video 2 less than a window; video 3 has no row of its own, video 4 no frames.
+    rows = [(v, i, 16.0, [float(i)]) for v, t in ((1, 600), (2, 3), (3, 20)) for i in range(t)]
+    prepared = spark.createDataFrame(rows, "video_id bigint, idx int, fps double, feat array<float>")
+    named = spark.createDataFrame([(1, ["a", "b"]), (2, None), (4, ["c"])], "video_id bigint, glosses array<string>")
+    windows = frames.windows_of(prepared, named)
+    after_cut, cut, _ = executed(windows).partition("Generate explode(_begins")
+    assert cut and "Join" not in after_cut and "Sort" not in after_cut
+    found = {(r.video_id, r.clip): r.glosses for r in windows.collect()}
+    assert found == {(v, clip): names for v, n, names in ((1, 585, ["a", "b"]), (2, 1, None), (3, 5, None)) for clip in range(n)}
+    assert windows.count() == len(found)
